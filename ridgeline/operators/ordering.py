@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.session import checkpoint
+
 
 def number_rows(df: DataFrame, order: list[Column | str], pos_col: str = "pos", start: int = 1) -> DataFrame:
     """Add ``pos_col`` numbering the rows ``start, start+1, ...`` in ``order``.
@@ -20,10 +22,9 @@ def number_rows(df: DataFrame, order: list[Column | str], pos_col: str = "pos",
     as small as the partition count and is broadcast. Give ``order`` a unique last key so
     that equal keys cannot pile up in one range.
     """
-    tagged = (df.orderBy(*order)
-              .select("*", F.spark_partition_id().alias("_part"),
-                      F.monotonically_increasing_id().alias("_mid"))
-              .checkpoint(eager=True))
+    tagged = checkpoint(df.orderBy(*order)
+                        .select("*", F.spark_partition_id().alias("_part"),
+                                F.monotonically_increasing_id().alias("_mid")))
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = per_part.select(
         "_part", "_first",

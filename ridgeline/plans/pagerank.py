@@ -19,12 +19,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import graph
-from ridgeline.session import scratch_path, shuffle_partitions
+from ridgeline.session import checkpoint, scratch_path, shuffle_partitions
 from ridgeline.sources import sinks
 from ridgeline.sources.edges import parse_edge_lines
 from ridgeline.sources.tables import read_table
 
 
+# --- reference SQL -------------------------------------------------------------------
+
+def pagerank_sql(edges_sql: str, iterations: int, final: str | None = None) -> str:
+    """DuckDB SQL unrolling ``iterations`` rank updates over the edges of ``edges_sql``.
+
+    ``final`` replaces the closing ``SELECT`` (it may refer to ``r0`` .. ``rN``).
+    """
+    ctes = [f"e AS ({edges_sql})",
+            "deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)",
+            "r0 AS (SELECT DISTINCT src AS node, 1.0::DOUBLE AS rank FROM e)"]
+    for i in range(1, iterations + 1):
+        ctes.append(
+            f"r{i} AS (SELECT e.dst AS node, 0.15 + 0.85 * sum(r.rank / deg.d) AS rank "
+            f"FROM e JOIN deg ON deg.src = e.src JOIN r{i - 1} r ON r.node = e.src GROUP BY e.dst)")
+    body = final or f"SELECT node, rank FROM r{iterations}"
+    return "WITH " + ",\n".join(ctes) + "\n" + body
+
+
+_WEB_EDGES_SQL = """
+SELECT split_part(line, chr(9), 1) AS src, split_part(line, chr(9), 2) AS dst
+FROM web_edge_lines WHERE NOT starts_with(line, '#') AND strpos(line, chr(9)) > 0
+"""
+
+_WIKI_EDGES_SQL = """
+SELECT src, dst FROM (
+  SELECT split_part(lower(line), chr(9), 1) AS src, split_part(lower(line), chr(9), 2) AS dst
+  FROM wiki_link_lines WHERE strpos(line, chr(9)) > 0)
+WHERE strpos(dst, ':') = 0 OR starts_with(dst, 'category:')
+"""
+
+_WIKI_AS_CODED_EDGES_SQL = """
+SELECT split_part(lower(line), chr(9), 1) AS src, split_part(lower(line), chr(9), 2) AS dst
+FROM wiki_link_lines
+WHERE length(line) >= 2 AND substr(line, 2, 1) <> ':' AND strpos(line, chr(9)) > 0
+"""
+
+PAGERANK_WEB_GRAPH_SQL = pagerank_sql(_WEB_EDGES_SQL, 5)
+PAGERANK_ONE_ITERATION_SQL = pagerank_sql(_WEB_EDGES_SQL, 1)
+PAGERANK_WIKI_LINKS_SQL = pagerank_sql(_WIKI_EDGES_SQL, 5)
+PAGERANK_WIKI_LINKS_AS_CODED_SQL = pagerank_sql(_WIKI_AS_CODED_EDGES_SQL, 5)
+PAGERANK_ITERATION_SUMMARY_SQL = pagerank_sql(_WEB_EDGES_SQL, 5, final=" UNION ALL ".join(
+    f"SELECT {i}::INT AS iteration, count(*) AS ranked_nodes, sum(rank) AS rank_sum, "
+    f"max(rank) AS max_rank FROM r{i}" for i in range(6)))
+PAGERANK_TOP_PAGES_SQL = pagerank_sql(_WIKI_EDGES_SQL, 5, final=(
+    "SELECT place::INT AS place, node, rank FROM (SELECT row_number() OVER "
+    "(ORDER BY rank DESC, node ASC) AS place, node, rank FROM r5) WHERE place <= 100"))
+
+
 @dataclass
 class RankResult:
     ranks: DataFrame
@@ -74,7 +122,7 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
                 f"{state_dir}/progress")
             out = spark.read.parquet(path)
         else:
-            out = ranks.checkpoint(eager=True)
+            out = checkpoint(ranks)
         if keep_history:
             history.append(out)
         return out

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.session import checkpoint
+
 LINE_COLUMNS = ["line_id", "source_file", "line_no", "line"]
 
 
@@ -36,7 +38,7 @@ def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
                    F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("line_id")))
-    raw = raw.checkpoint(eager=True)
+    raw = checkpoint(raw)
     per_block = (raw.groupBy("source_file", "_block")
                  .agg(F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first_id")))
     offsets = per_block.withColumn(
