@@ -114,11 +114,11 @@ def gradient_sum(theta: np.ndarray, images: np.ndarray, labels: np.ndarray) -> t
     dc2 = (dh2 * (1.0 - a["h2"] ** 2)).reshape(-1, 16)
     g["conv2/kernel"] = (a["cols2"].T @ dc2).reshape(5, 5, 6, 16)
     g["conv2/bias"] = dc2.sum(axis=0)
-    dcols = (dc2 @ p["conv2/kernel"].reshape(150, 16).T).reshape(n, 10, 10, 5, 5, 6)
-    dq1 = np.zeros((n, 14, 14, 6))
-    for i in range(5):
-        for j in range(5):
-            dq1[:, i:i + 10, j:j + 10, :] += dcols[:, :, :, i, j, :]
+    # Input gradient of conv2 as a full correlation with the flipped kernel.
+    padded = np.pad(dc2.reshape(n, 10, 10, 16), ((0, 0), (4, 4), (4, 4), (0, 0)))
+    cols, _ = _patches(padded, 5)
+    flipped = p["conv2/kernel"][::-1, ::-1].transpose(0, 1, 3, 2).reshape(400, 6)
+    dq1 = (cols @ flipped).reshape(n, 14, 14, 6)
     dh1 = np.repeat(np.repeat(dq1, 2, axis=1), 2, axis=2) / 4.0
     dc1 = (dh1 * (1.0 - a["h1"] ** 2)).reshape(-1, 6)
     g["conv1/kernel"] = (a["cols1"].T @ dc1).reshape(5, 5, 1, 6)
@@ -126,9 +126,9 @@ def gradient_sum(theta: np.ndarray, images: np.ndarray, labels: np.ndarray) -> t
     return pack(g), loss
 
 
-def sync_step(theta: np.ndarray, images: np.ndarray, labels: np.ndarray, shard: np.ndarray,
-              rate: float) -> tuple[np.ndarray, float]:
-    """One synchronous data-parallel step: size-weighted mean of the shards' gradients."""
+def shard_mean_gradient(theta: np.ndarray, images: np.ndarray, labels: np.ndarray,
+                        shard: np.ndarray) -> tuple[np.ndarray, float]:
+    """Size-weighted mean of the shards' mean gradients, and the mean loss before it."""
     total = np.zeros_like(theta)
     loss = 0.0
     for s in np.unique(shard):
@@ -136,5 +136,4 @@ def sync_step(theta: np.ndarray, images: np.ndarray, labels: np.ndarray, shard:
         g, l_sum = gradient_sum(theta, images[sel], labels[sel])
         total += g
         loss += l_sum
-    n = len(labels)
-    return theta - rate * (total / n), loss / n
+    return total / len(labels), loss / len(labels)

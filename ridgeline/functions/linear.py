@@ -61,22 +61,19 @@ def gradient_sum(x: np.ndarray, y: np.ndarray, theta: np.ndarray) -> tuple[np.nd
     return np.concatenate([(x.T @ d).ravel(), d.sum(axis=0)]), loss
 
 
-def sync_step(theta: np.ndarray, x: np.ndarray, y: np.ndarray, shard: np.ndarray,
-              rate: float) -> tuple[np.ndarray, float]:
-    """One synchronous data-parallel step.
+def shard_mean_gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray,
+                        shard: np.ndarray) -> tuple[np.ndarray, float]:
+    """Gradient of one synchronous data-parallel step, and the mean loss before it.
 
-    Each shard's mean gradient is weighted by its row count, which equals the mean
-    gradient over all of the step's rows. Returns the new parameters and the mean loss
-    before the update.
+    Each shard's mean gradient is weighted by its row count; the result equals the mean
+    gradient over all of the step's rows, whatever the sharding.
     """
     total = np.zeros_like(theta)
     loss = 0.0
-    n = 0
     for s in np.unique(shard):
         sel = shard == s
         g, l_sum = gradient_sum(x[sel], y[sel], theta)
         n_s = int(sel.sum())
         total += n_s * (g / n_s)
         loss += l_sum
-        n += n_s
-    return theta - rate * (total / n), loss / n
+    return total / len(y), loss / len(y)
