@@ -17,14 +17,14 @@ def number_rows(df: DataFrame, order: list[Column | str], pos_col: str = "pos",
     """Add ``pos_col`` numbering the rows ``start, start+1, ...`` in ``order``.
 
     The rows are range-partitioned and sorted (Spark samples the keys to balance the
-    ranges), tagged with their partition and position, and checkpointed so the tags are
-    stable. A table with one row per partition then gives each partition's offset; it is
+    ranges), tagged with their partition and position, and written to the checkpoint
+    folder so the tags are stable. A table with one row per partition then gives each partition's offset; it is
     as small as the partition count and is broadcast. Give ``order`` a unique last key so
     that equal keys cannot pile up in one range.
     """
     tagged = checkpoint(df.orderBy(*order)
                         .select("*", F.spark_partition_id().alias("_part"),
-                                F.monotonically_increasing_id().alias("_mid")))
+                                F.monotonically_increasing_id().alias("_mid")), "numbered")
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = per_part.select(
         "_part", "_first",

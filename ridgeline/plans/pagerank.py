@@ -122,7 +122,7 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
                 f"{state_dir}/progress")
             out = spark.read.parquet(path)
         else:
-            out = checkpoint(ranks)
+            out = checkpoint(ranks, "ranks")
         if keep_history:
             history.append(out)
         return out

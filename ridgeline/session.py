@@ -63,11 +63,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back, cutting its lineage.
 
-    Reliable checkpoints survive the loss of the executors that computed them, unlike
-    local checkpoints, which live in executor storage.
+    The table lives on shared storage, so it survives the loss of the executors that
+    computed it (unlike a local checkpoint). Writing a table computes ``df`` once, where
+    ``Dataset.checkpoint`` would compute it a second time to save it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

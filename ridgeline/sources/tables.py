@@ -38,7 +38,7 @@ def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
                    F.col("_metadata.file_path").alias("source_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("line_id")))
-    raw = checkpoint(raw)
+    raw = checkpoint(raw, "text_lines")
     per_block = (raw.groupBy("source_file", "_block")
                  .agg(F.count(F.lit(1)).alias("_n"), F.min("line_id").alias("_first_id")))
     offsets = per_block.withColumn(
