@@ -128,12 +128,7 @@ def gradient_sum(theta: np.ndarray, images: np.ndarray, labels: np.ndarray) -> t
 
 def shard_mean_gradient(theta: np.ndarray, images: np.ndarray, labels: np.ndarray,
                         shard: np.ndarray) -> tuple[np.ndarray, float]:
-    """Size-weighted mean of the shards' mean gradients, and the mean loss before it."""
-    total = np.zeros_like(theta)
-    loss = 0.0
-    for s in np.unique(shard):
-        sel = shard == s
-        g, l_sum = gradient_sum(theta, images[sel], labels[sel])
-        total += g
-        loss += l_sum
-    return total / len(labels), loss / len(labels)
+    """Size-weighted mean of the shards' mean gradients (the mean over all the step's
+    rows), and the mean loss before the update."""
+    g, loss = gradient_sum(theta, images, labels)
+    return g / len(labels), loss / len(labels)

@@ -65,15 +65,9 @@ def shard_mean_gradient(theta: np.ndarray, x: np.ndarray, y: np.ndarray,
                         shard: np.ndarray) -> tuple[np.ndarray, float]:
     """Gradient of one synchronous data-parallel step, and the mean loss before it.
 
-    Each shard's mean gradient is weighted by its row count; the result equals the mean
-    gradient over all of the step's rows, whatever the sharding.
+    The size-weighted mean of the shards' mean gradients, sum_s n_s * g_s / sum_s n_s,
+    is the mean of the per-row gradients over all of the step's rows, so it is computed
+    with one matrix product over all rows whatever the sharding.
     """
-    total = np.zeros_like(theta)
-    loss = 0.0
-    for s in np.unique(shard):
-        sel = shard == s
-        g, l_sum = gradient_sum(x[sel], y[sel], theta)
-        n_s = int(sel.sum())
-        total += n_s * (g / n_s)
-        loss += l_sum
-    return total / len(y), loss / len(y)
+    g, loss = gradient_sum(x, y, theta)
+    return g / len(y), loss / len(y)

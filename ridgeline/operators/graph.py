@@ -99,7 +99,7 @@ def prepare_links(edges: DataFrame, num_partitions: int, cache: bool = True) ->
     """Count repeated edges, compute degrees and lay links out for the iteration."""
     level = StorageLevel.MEMORY_AND_DISK if cache else StorageLevel.DISK_ONLY
     pairs = (edges.select("src", "dst").groupBy("src", "dst")
-             .agg(F.count(F.lit(1)).alias("mult")))
+             .agg(F.count(F.lit(1)).alias("mult"))).persist(level)
     deg = pairs.groupBy("src").agg(F.sum("mult").alias("deg")).persist(level)
     edge_count = deg.agg(F.sum("deg")).first()[0] or 0
     chunk = max(1, math.ceil(edge_count / max(1, num_partitions)))
@@ -119,6 +119,7 @@ def prepare_links(edges: DataFrame, num_partitions: int, cache: bool = True) ->
     nodes.count()
     links.count()
     deg.unpersist()
+    pairs.unpersist()
     return LinkTable(links=links, nodes=nodes, num_partitions=num_partitions,
                      edge_count=int(edge_count))
 

@@ -1,0 +1,101 @@
+"""Local SGD with periodic weight averaging, as one Spark job in barrier execution mode.
+
+Each worker is one task of a barrier stage and holds only its own shard: the distinct
+images its steps use, and its sequence of image ids. Every round, each worker takes
+``local_steps`` steps from the shared weights on its own rows, then all workers exchange
+their weights with ``BarrierTaskContext.allGather`` and each computes the same
+row-weighted mean. Workers really run side by side; only weights (model-sized) travel
+between them, and no per-round Spark job is scheduled.
+
+One round with ``local_steps = 1`` equals one synchronous data-parallel step.
+"""
+
+from __future__ import annotations
+
+import base64
+import json
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+from pyspark import BarrierTaskContext, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridgeline.functions import linear as LIN
+
+
+def _encode(n: int, loss: float, theta: np.ndarray) -> str:
+    return json.dumps({"n": n, "loss": loss,
+                       "theta": base64.b64encode(theta.astype(np.float64).tobytes()).decode("ascii")})
+
+
+def _decode(msg: str) -> tuple[int, float, np.ndarray]:
+    d = json.loads(msg)
+    return d["n"], d["loss"], np.frombuffer(base64.b64decode(d["theta"]), dtype=np.float64)
+
+
+def worker_rounds(theta0: np.ndarray, rate: float, local_steps: int, steps_per_worker: int):
+    """The barrier task: local steps on this worker's shard, then an all-gather average."""
+
+    def run(rows: Iterator) -> Iterator[tuple]:
+        ctx = BarrierTaskContext.get()
+        images, seq = {}, []
+        for _, r in rows:
+            if r["kind"] == 0:
+                images[r["image_id"]] = (r["label"], np.asarray(r["pixels"], dtype=np.float64) / 255.0)
+            else:
+                seq.append((r["step"], r["pos"], r["image_id"]))
+        seq.sort()
+        by_step: dict[int, list[int]] = {}
+        for step, _, image_id in seq:
+            by_step.setdefault(step, []).append(image_id)
+        theta = theta0.copy()
+        for rnd, start in enumerate(range(0, steps_per_worker, local_steps)):
+            local, n, loss = theta.copy(), 0, 0.0
+            for step in range(start, min(steps_per_worker, start + local_steps)):
+                ids = by_step.get(step)
+                if not ids:
+                    continue
+                x = np.stack([images[i][1] for i in ids])
+                y = np.array([images[i][0] for i in ids], dtype=np.int64)
+                g, l_sum = LIN.gradient_sum(x, y, local)
+                local = local - rate * g / len(ids)
+                n += len(ids)
+                loss += l_sum
+            gathered = [_decode(m) for m in ctx.allGather(_encode(n, loss, local))]
+            total = sum(g[0] for g in gathered)
+            if total:
+                theta = sum(g[0] * g[2] for g in gathered) / total
+            if ctx.partitionId() == 0:
+                yield ("round", rnd, min(steps_per_worker, start + local_steps),
+                       sum(g[1] for g in gathered) / max(total, 1), None)
+        if ctx.partitionId() == 0:
+            yield ("final", None, None, None, theta.tolist())
+
+    return run
+
+
+def train_local_average(layout_rows: DataFrame, examples: DataFrame, theta0: np.ndarray, rate: float,
+                        workers: int, local_steps: int, steps_per_worker: int
+                        ) -> tuple[np.ndarray, list[tuple[int, int, float]]]:
+    """Run every round in one barrier job; returns the weights and per-round mean losses."""
+    seq = (layout_rows.where(F.col("step") < steps_per_worker)
+           .select("shard", "step", "pos", "image_id"))
+    used = (seq.select("shard", "image_id").distinct()
+            .join(examples.select("image_id", "label", "pixels"), "image_id"))
+    rows = (used.select("shard", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("step"),
+                        F.lit(None).cast("bigint").alias("pos"), "image_id", "label",
+                        F.col("pixels").cast("array<smallint>").alias("pixels"))
+            .unionByName(seq.select("shard", F.lit(1).alias("kind"), "step", "pos", "image_id",
+                                    F.lit(None).cast("int").alias("label"),
+                                    F.lit(None).cast("array<smallint>").alias("pixels"))))
+    keyed = rows.rdd.map(lambda r: (r["shard"], r)).partitionBy(workers, lambda shard: shard)
+    out = keyed.barrier().mapPartitions(
+        worker_rounds(theta0, rate, local_steps, steps_per_worker)).collect()
+    rounds = sorted((r[1], r[2], r[3]) for r in out if r[0] == "round")
+    [final] = [np.asarray(r[4]) for r in out if r[0] == "final"]
+    return final, rounds
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

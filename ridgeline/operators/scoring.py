@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import convnet as CNN
 from ridgeline.functions import linear as LIN
+from ridgeline.session import spread
 
 
 def _list_array(matrix: np.ndarray) -> pa.Array:
@@ -30,6 +31,11 @@ def _list_array(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), pa.float64()))
 
 
+def _chunk(kind: str, chunk: int | None) -> int:
+    """Rows per NumPy block: the network's patch matrices are ~25x the image size."""
+    return chunk or (1024 if kind == "softmax" else 128)
+
+
 def _model_logits(kind: str, theta: np.ndarray, px: pa.Array) -> np.ndarray:
     x = LIN.pixel_matrix(px)
     if kind == "softmax":
@@ -37,11 +43,12 @@ def _model_logits(kind: str, theta: np.ndarray, px: pa.Array) -> np.ndarray:
     return CNN.forward(theta, x.reshape(-1, 28, 28))
 
 
-def score(images: DataFrame, theta: np.ndarray, kind: str = "softmax", chunk: int = 1024) -> DataFrame:
+def score(images: DataFrame, theta: np.ndarray, kind: str = "softmax", chunk: int | None = None) -> DataFrame:
     """Per image: class probabilities, predicted class and loss (NULL without a label).
 
     ``images`` carries ``image_id, split, label, pixels`` (valid rows).
     """
+    chunk = _chunk(kind, chunk)
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rb in batches:
             for start in range(0, rb.num_rows, chunk):
@@ -60,16 +67,17 @@ def score(images: DataFrame, theta: np.ndarray, kind: str = "softmax", chunk: in
 
     schema = ("image_id BIGINT, split STRING, label INT, probs ARRAY<DOUBLE>, prediction INT, "
               "loss DOUBLE")
-    return images.select("image_id", "split", "label", "pixels").mapInArrow(task, schema)
+    return spread(images.select("image_id", "split", "label", "pixels")).mapInArrow(task, schema)
 
 
 def evaluate(images: DataFrame, models: dict[int, np.ndarray], kind: str = "softmax",
-             chunk: int = 1024) -> DataFrame:
+             chunk: int | None = None) -> DataFrame:
     """``model_id, images, loss, accuracy`` of every model over all rows of ``images``.
 
     All softmax models are stacked into one matrix, so each batch of images is scored
     against every model with a single matrix product.
     """
+    chunk = _chunk(kind, chunk)
     ids = np.array(sorted(models), dtype=np.int64)
     stacked = np.stack([models[i] for i in ids])
 
@@ -95,7 +103,7 @@ def evaluate(images: DataFrame, models: dict[int, np.ndarray], kind: str = "soft
                 [pa.array(ids), pa.array(np.full(len(ids), n, dtype=np.int64)), pa.array(loss),
                  pa.array(correct)], names=["model_id", "n", "loss_sum", "correct"])
 
-    partial = images.select("label", "pixels").mapInArrow(
+    partial = spread(images.select("label", "pixels")).mapInArrow(
         task, "model_id BIGINT, n BIGINT, loss_sum DOUBLE, correct BIGINT")
     return (partial.groupBy("model_id")
             .agg(F.sum("n").alias("images"), F.sum("loss_sum").alias("_loss"), F.sum("correct").alias("_ok"))
@@ -104,13 +112,14 @@ def evaluate(images: DataFrame, models: dict[int, np.ndarray], kind: str = "soft
 
 
 def gradient_sums(images: DataFrame, theta: np.ndarray, kind: str = "softmax",
-                  group: str | None = None, chunk: int = 512) -> DataFrame:
+                  group: str | None = None, chunk: int | None = None) -> DataFrame:
     """Per group: row count, loss sum and the element-wise sum of per-row gradients.
 
     Returns ``grp, n, loss_sum, pos, grad_sum`` with one row per group and parameter
     index. Each task adds up its own rows first, then Spark sums the task partials by
     ``(grp, pos)``.
     """
+    chunk = _chunk(kind, chunk)
     gcol = F.col(group).cast("bigint") if group else F.lit(0).cast("bigint")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +146,7 @@ def gradient_sums(images: DataFrame, theta: np.ndarray, kind: str = "softmax",
                 [pa.array([gv], pa.int64()), pa.array([n], pa.int64()), pa.array([l_sum]),
                  _list_array(g.reshape(1, -1))], names=["grp", "n", "loss_sum", "grad"])
 
-    partial = (images.select(gcol.alias("grp"), "label", "pixels")
+    partial = (spread(images.select(gcol.alias("grp"), "label", "pixels"))
                .mapInArrow(task, "grp BIGINT, n BIGINT, loss_sum DOUBLE, grad ARRAY<DOUBLE>"))
     counts = partial.groupBy("grp").agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"))
     sums = (partial.select("grp", F.posexplode("grad").alias("pos", "g"))

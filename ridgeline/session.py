@@ -75,3 +75,16 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than that.
+
+    For CPU-heavy row work (regex parsing, model arithmetic) on inputs stored as a few
+    large files; inputs that already have enough partitions are left alone, so at scale
+    this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
