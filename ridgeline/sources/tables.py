@@ -57,7 +57,13 @@ def read_text_lines(spark: SparkSession, pattern: str) -> DataFrame:
 def first_line(lines: DataFrame) -> str | None:
     """Text of the line with the smallest ``(source_file, line_no)``: the header.
 
-    Only that one line reaches the driver.
+    The first pass reads only the ``source_file`` column; the second reads the rows of
+    that one file, through a filter that Parquet scans push down to skip other files'
+    row groups. Only the one line reaches the driver.
     """
-    row = lines.agg(F.min_by("line", F.struct("source_file", "line_no")).alias("h")).first()
+    first_file = lines.agg(F.min("source_file")).first()[0]
+    if first_file is None:
+        return None
+    row = (lines.where(F.col("source_file") == F.lit(first_file))
+           .agg(F.min_by("line", "line_no").alias("h")).first())
     return None if row is None else row["h"]
