@@ -111,29 +111,35 @@ def epoch_mean_loss(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count("value").alias("points"), F.avg("value").alias("mean_loss")))
 
 
+def per_step_means(winners: DataFrame) -> DataFrame:
+    """``run_name, step, metric, setting_id, mean, values``: workers' mean per step."""
+    return (winners.groupBy("run_name", "step", "metric")
+            .agg(F.max("setting_id").alias("setting_id"), F.avg("value").alias("mean"),
+                 F.count("value").alias("values")))
+
+
 def run_final_metrics_of(raw: DataFrame) -> DataFrame:
     """Last step, final loss and accuracy, and whether the run was restarted.
 
-    Per-run rows are joined back to the points only as small per-run tables; adaptive
-    execution broadcasts them when they are small and splits a hot run's partition when
-    they are not.
+    Winning points are reduced once to one row per run, step and metric; every summary
+    column is then an aggregate over that table, with ``max_by`` picking the value at the
+    step that matters. Only the restart flag needs a second pass (distinct raw rows).
     """
-    w = winning_points(raw)
-    last = w.groupBy("run_name").agg(F.max("setting_id").alias("setting_id"),
-                                     F.max("step").alias("last_step"))
-    acc_step = (w.where((F.col("metric") == "accuracy") & F.col("value").isNotNull())
-                .groupBy("run_name").agg(F.max("step").alias("_acc_step")))
-    final_loss = (w.where(F.col("metric") == "loss").join(last.select("run_name", "last_step"), "run_name")
-                  .where(F.col("step") == F.col("last_step"))
-                  .groupBy("run_name").agg(F.avg("value").alias("final_loss")))
-    final_acc = (w.where(F.col("metric") == "accuracy").join(acc_step, "run_name")
-                 .where(F.col("step") == F.col("_acc_step"))
-                 .groupBy("run_name").agg(F.avg("value").alias("final_accuracy")))
+    steps = per_step_means(winning_points(raw))
+    loss = F.col("metric") == "loss"
+    acc = (F.col("metric") == "accuracy") & (F.col("values") > 0)
+    per_run = steps.groupBy("run_name").agg(
+        F.max("setting_id").alias("setting_id"),
+        F.max("step").alias("last_step"),
+        F.max(F.when(loss, F.col("step"))).alias("_loss_step"),
+        F.max_by(F.when(loss, F.col("mean")), F.when(loss, F.col("step"))).alias("_loss_at"),
+        F.max_by(F.when(acc, F.col("mean")), F.when(acc, F.col("step"))).alias("final_accuracy"))
     restarted = (raw.distinct().groupBy(*POINT).agg(F.count(F.lit(1)).alias("_versions"))
                  .groupBy("run_name").agg(F.max(F.col("_versions") >= 2).alias("restarted")))
-    return (last.join(final_loss, "run_name", "left").join(final_acc, "run_name", "left")
-            .join(restarted, "run_name", "left")
-            .select("run_name", "setting_id", "last_step", "final_loss", "final_accuracy", "restarted"))
+    return (per_run.join(restarted, "run_name", "left")
+            .select("run_name", "setting_id", "last_step",
+                    F.when(F.col("_loss_step") == F.col("last_step"), F.col("_loss_at")).alias("final_loss"),
+                    "final_accuracy", "restarted"))
 
 
 def run_final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,12 +148,19 @@ def run_final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diverged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs whose loss became NaN: first NaN step and the last finite step before it."""
+    """Runs whose loss became NaN: first NaN step and the last finite step before it.
+
+    Loss points are first reduced to one row per run and step (any NaN, any finite value);
+    the first NaN step per run is then joined back to that much smaller table only.
+    """
     loss = _winners(spark, data_dir).where(F.col("metric") == "loss")
-    nan = (loss.where(F.isnan("value")).groupBy("run_name")
+    steps = loss.groupBy("run_name", "step").agg(
+        F.max("setting_id").alias("setting_id"),
+        F.max(F.isnan("value")).alias("has_nan"),
+        F.max(is_finite(F.col("value"))).alias("has_finite"))
+    nan = (steps.where("has_nan").groupBy("run_name")
            .agg(F.max("setting_id").alias("setting_id"), F.min("step").alias("first_nan_step")))
-    last_finite = (loss.where(is_finite(F.col("value")))
-                   .join(nan.select("run_name", "first_nan_step"), "run_name")
+    last_finite = (steps.where("has_finite").join(nan.select("run_name", "first_nan_step"), "run_name")
                    .where(F.col("step") < F.col("first_nan_step"))
                    .groupBy("run_name").agg(F.max("step").alias("last_finite_step")))
     return (nan.join(last_finite, "run_name", "left")
