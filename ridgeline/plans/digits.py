@@ -114,6 +114,18 @@ SELECT feature::INT AS feature, class::INT AS class, grad,
   (SELECT count(DISTINCT image_id % 3) FROM v)::INT AS shards FROM g
 """
 
+IMAGE_QUARANTINE_REPORT_SQL = """
+SELECT split, reason, count(*) AS images FROM (
+  SELECT split, CASE
+    WHEN pixels IS NULL THEN 'null pixels'
+    WHEN len(pixels) <> 784 THEN 'wrong length'
+    WHEN NOT list_bool_and(list_transform(pixels, lambda v: v IS NOT NULL AND v BETWEEN 0 AND 255)) THEN 'out of range'
+    WHEN label IS NULL THEN 'null label'
+    WHEN label NOT BETWEEN 0 AND 9 THEN 'label out of range'
+    WHEN split NOT IN ('train', 'test') THEN 'unknown split' END AS reason
+  FROM digit_images) WHERE reason IS NOT NULL GROUP BY split, reason
+"""
+
 VALIDATE_LENET_PARAMS_SQL = """
 WITH e(param_name, shape, n) AS (VALUES
   ('conv1/kernel', [5, 5, 1, 6], 150), ('conv1/bias', [6], 6),
@@ -266,3 +278,9 @@ def validate_lenet_params(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.col("shape") == F.col("expected"), F.lit(False)).alias("shape_ok"),
                     (n == F.col("expected_n")).alias("count_ok"),
                     F.coalesce(finite, F.lit(False)).alias("finite_ok")))
+
+
+def image_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digit images rejected by validation, counted per split and reason."""
+    return images(spark, data_dir).quarantine.groupBy("split", "reason").agg(
+        F.count(F.lit(1)).alias("images"))

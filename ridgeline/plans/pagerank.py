@@ -68,6 +68,9 @@ PAGERANK_WIKI_LINKS_AS_CODED_SQL = pagerank_sql(_WIKI_AS_CODED_EDGES_SQL, 5)
 PAGERANK_ITERATION_SUMMARY_SQL = pagerank_sql(_WEB_EDGES_SQL, 5, final=" UNION ALL ".join(
     f"SELECT {i}::INT AS iteration, count(*) AS ranked_nodes, sum(rank) AS rank_sum, "
     f"max(rank) AS max_rank FROM r{i}" for i in range(6)))
+PAGERANK_RANK_HISTOGRAM_SQL = pagerank_sql(_WEB_EDGES_SQL, 5, final=(
+    "SELECT (floor(log10(rank) * 4) / 4)::DOUBLE AS bucket_low, count(*) AS nodes, sum(rank) AS rank_sum "
+    "FROM r5 GROUP BY 1"))
 PAGERANK_TOP_PAGES_SQL = pagerank_sql(_WIKI_EDGES_SQL, 5, final=(
     "SELECT place::INT AS place, node, rank FROM (SELECT row_number() OVER "
     "(ORDER BY rank DESC, node ASC) AS place, node, rank FROM r5) WHERE place <= 100"))
@@ -259,3 +262,13 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
 def pagerank_top_pages(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The hundred highest-ranked wiki pages after five iterations."""
     return top_ranked(rank_pages(wiki_edges(spark, data_dir), 5).ranks, k)
+
+
+def pagerank_rank_histogram(spark: SparkSession, data_dir: str, per_decade: int = 4) -> DataFrame:
+    """Web-graph ranks after five iterations in log-spaced buckets (``per_decade`` per
+    power of ten): node count and rank mass per bucket, to compare runs and spot rank
+    sinks and drop-outs."""
+    ranks = rank_pages(web_edges(spark, data_dir), 5).ranks
+    low = (F.floor(F.log10("rank") * per_decade) / F.lit(per_decade)).cast("double")
+    return ranks.groupBy(low.alias("bucket_low")).agg(F.count(F.lit(1)).alias("nodes"),
+                                                       F.sum("rank").alias("rank_sum"))

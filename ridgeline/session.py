@@ -82,8 +82,11 @@ def spread(df: DataFrame) -> DataFrame:
 
     For CPU-heavy row work (regex parsing, model arithmetic) on inputs stored as a few
     large files; inputs that already have enough partitions are left alone, so at scale
-    this adds no shuffle.
+    this adds no shuffle. Streaming inputs are returned unchanged (each micro-batch is
+    planned by the stream).
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -88,3 +88,9 @@ def test_convnet_gradient_matches_finite_differences():
             fm = LIN.row_losses(CNN.forward(tm, imgs), labels).sum()
             num = (fp - fm) / (2 * eps)
             assert g[idx] == pytest.approx(num, rel=1e-4, abs=1e-7), name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_image_quarantine_report(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    assert_same(D.image_quarantine_report(spark, d), duck(d), D.IMAGE_QUARANTINE_REPORT_SQL, ["split", "reason"])

@@ -193,3 +193,17 @@ def test_quoted_fields_and_reasons(spark):
     reasons = {r.line_id: r.reason for r in parsed.quarantine.collect()}
     assert reasons == {4: "value not numeric", 5: "battery not an integer",
                        7: "wrong field count", 8: "wrong field count"}
+
+
+def test_quarantine_report_counts_every_rejected_line(spark, reading_case):
+    d, rows, want = reading_case
+    header = min(rows, key=lambda r: (r[1], r[2]))[3]
+    rejected = {}
+    for lid, sf, ln, line in rows:
+        if line in ("", header) or lid in want:
+            continue
+        rejected[sf] = rejected.get(sf, 0) + 1
+    got = {}
+    for r in R.reading_quarantine_report(spark, d).collect():
+        got[r.source_file] = got.get(r.source_file, 0) + r.lines
+    assert got == rejected
