@@ -1,5 +1,4 @@
 import os
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,16 +36,24 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(line), Not(EqualTo(line,))" in text
 
 
-def test_rank_step_reuses_link_partitioning(spark):
+def test_rank_step_reads_links_without_a_shuffle(spark):
     from ridgeline.operators import graph
     edges = spark.createDataFrame([(f"n{i % 50}", f"n{(i * 7) % 50}") for i in range(400)], "src STRING, dst STRING")
-    table = graph.prepare_links(edges, 4)
-    step = graph.rank_step(table, graph.initial_ranks(table))
-    step.collect()
-    text = plan_text(step)
-    assert any("InMemoryTableScan" in line and "salt" in line for line in text.splitlines())
-    # at most the share side is shuffled on (src, salt); the persisted links never are
-    assert len(re.findall(r"Exchange hashpartitioning\(src#\d+, salt#\d+", text)) <= 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = graph.prepare_links(edges, 4)
+        step = graph.rank_step(table, graph.initial_ranks(table))
+        step.collect()
+        lines = plan_text(step).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin [src#" in line and "salt#" in line)
+    cached = next(i for i in range(join, len(lines)) if "InMemoryRelation" in lines[i])
+    links_side = lines[join:cached]
+    assert any("InMemoryTableScan" in line for line in links_side)
+    assert not any("Exchange" in line for line in links_side)
     table.release()
 
 
