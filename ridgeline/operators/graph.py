@@ -132,8 +132,8 @@ def initial_ranks(table: LinkTable) -> DataFrame:
 def rank_step(table: LinkTable, ranks: DataFrame) -> DataFrame:
     """One iteration: ``0.15 + 0.85 * sum(rank(u) / deg(u))`` over in-edges ``u -> v``.
 
-    Only nodes that receive a contribution from a ranked source get a row, as in the
-    original job's inner join.
+    Only nodes that receive a contribution from a ranked source get a row (an inner
+    join: there is no vertex table).
     """
     share = (ranks.join(table.nodes, ranks["node"] == table.nodes["src"])
              .select("src", F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),

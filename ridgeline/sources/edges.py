@@ -8,9 +8,8 @@ as text exactly as written (case kept, nothing trimmed, a trailing carriage retu
 
 * ``documented``: drop an edge whose destination contains ':' unless it starts with
   ``category:``;
-* ``as_coded``: drop a line whose second character is ':' (the rule the original job
-  applies in practice, since it inspects the raw line before splitting), with no
-  destination rule.
+* ``as_coded``: drop a line whose second character is ':' (inspecting the raw line before
+  it is split), with no destination rule.
 
 A line without a tab cannot be split. By default such a line fails the job, naming the
 file and line; with ``on_malformed='drop'`` it goes to a quarantine table instead. Every
