@@ -272,3 +272,22 @@ def pagerank_rank_histogram(spark: SparkSession, data_dir: str, per_decade: int
     low = (F.floor(F.log10("rank") * per_decade) / F.lit(per_decade)).cast("double")
     return ranks.groupBy(low.alias("bucket_low")).agg(F.count(F.lit(1)).alias("nodes"),
                                                        F.sum("rank").alias("rank_sum"))
+
+
+def rank_edge_files(spark: SparkSession, pattern: str, file_type: str = "web", iterations: int = 5,
+                    num_partitions: int | None = None, output: str | None = None,
+                    namespace_rule: str = "documented", on_malformed: str = "fail",
+                    fmt: str = "parquet") -> DataFrame:
+    """Rank the pages of raw edge files matching ``pattern``.
+
+    ``file_type`` is ``web`` (tab-separated ids with ``#`` comments) or ``wiki``
+    (tab-separated titles, lower-cased, with ``namespace_rule``). Malformed lines fail the
+    job unless ``on_malformed='drop'``. Ranks are written as unordered part files
+    (Parquet, or ``fmt='tsv'``) to ``output`` when given.
+    """
+    from ridgeline.sources.tables import read_text_lines
+    edges = parse_edge_lines(read_text_lines(spark, pattern), file_type, namespace_rule, on_malformed).edges
+    ranks = rank_pages(edges, iterations, num_partitions=num_partitions).ranks
+    if output:
+        sinks.write_part_files(ranks.select("node", "rank"), output, fmt=fmt)
+    return ranks

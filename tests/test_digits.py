@@ -94,3 +94,11 @@ def test_convnet_gradient_matches_finite_differences():
 def test_image_quarantine_report(spark, data_root, scale):
     d = f"{data_root}/{scale}"
     assert_same(D.image_quarantine_report(spark, d), duck(d), D.IMAGE_QUARANTINE_REPORT_SQL, ["split", "reason"])
+
+
+def test_lenet_evaluate_on_fixed_batches(spark, sf001):
+    from ridgeline.plans import lenet as L
+    whole = L.lenet_evaluate(spark, sf001).first()
+    part = L.lenet_evaluate(spark, sf001, steps=3, batch_size=50).first()
+    assert part.images == 150 > whole.images
+    assert 0.0 <= part.accuracy <= 1.0 and np.isfinite(part.loss)

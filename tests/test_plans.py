@@ -100,3 +100,22 @@ def test_single_file_sort_output(spark, sf0001, tmp_dir):
 def test_rank_sink_writes_node_and_rank(spark, sf0001, tmp_dir):
     pagerank.pagerank_web_graph(spark, sf0001, output=tmp_dir)
     assert spark.read.parquet(tmp_dir).columns == ["node", "rank"]
+
+
+def test_raw_file_jobs(spark, tmp_dir):
+    from ridgeline.plans.pagerank import rank_edge_files
+    from ridgeline.plans.readings import sort_csv_files
+    src = os.path.join(tmp_dir, "src")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.csv"), "w") as f:
+        f.write("id,name,cc,ts\n1,a,US,9\n2,b,US,10\nid,name,cc,ts\n3,\"x,y\",DE,5\n4, d ,,7\n5,e,DE,extra,1\n1,a,US,9\n")
+    sort_csv_files(spark, os.path.join(src, "*.csv"), os.path.join(tmp_dir, "sorted"))
+    [part] = [p for p in os.listdir(os.path.join(tmp_dir, "sorted")) if p.startswith("part-")]
+    with open(os.path.join(tmp_dir, "sorted", part)) as f:
+        ids = [line.split(",")[0] for line in f.read().splitlines()]
+    assert ids == ["id", "4", "5", "2", "1", "1", "3"]
+    with open(os.path.join(src, "g.txt"), "w") as f:
+        f.write("# comment\na\tb\na\tb\na\tc\nb\tc\nc\ta\nc\td\nc\tc\ne\tf\nf\ta\n")
+    ranks = {r.node: r.rank for r in rank_edge_files(spark, os.path.join(src, "g.txt"), "web", 3,
+                                                       output=os.path.join(tmp_dir, "ranks"), fmt="tsv").collect()}
+    assert ranks["c"] == pytest.approx(1.7486296296, abs=1e-9)
