@@ -1,7 +1,6 @@
 import datetime
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.operators.metric_log import winning_points
