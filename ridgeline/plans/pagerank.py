@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ class RankResult:
 def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None = None,
                cache: bool = True, state_dir: str | None = None,
                stop_after: int | None = None, tolerance: float | None = None,
-               keep_history: bool = False) -> RankResult:
+               keep_history: bool = False, write_every: int = 5) -> RankResult:
     """Rank the nodes of an edge table ``(src, dst)``.
 
     ``num_partitions`` sets the one partitioning shared by links and ranks (the
@@ -111,12 +112,22 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
 
     ``tolerance`` stops early at the first iteration that ranks the same nodes as the one
     before with no rank moving by more than ``tolerance``; ``iterations`` is then the cap.
+
+    Without ``state_dir``, ranks are kept in executor storage between iterations and
+    written to the shared checkpoint folder every ``write_every`` iterations and at the
+    end, so losing an executor costs at most that many iterations of recomputation
+    (runs with ``tolerance`` or ``keep_history`` write every iteration).
     """
     spark = edges.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
     table = graph.prepare_links(edges, parts, cache=cache)
     history: list[DataFrame] = []
 
+    cached: list[DataFrame] = []
+    # Runs that compare or keep every iteration write each one: a long chain of cached
+    # plans makes every new plan slower to match against the cache.
+    every = 1 if (keep_history or tolerance is not None) else max(1, write_every)
+
     def materialize(i: int, ranks: DataFrame) -> DataFrame:
         if state_dir:
             path = f"{state_dir}/ranks/iteration={i}"
@@ -124,8 +135,17 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
             spark.createDataFrame([(i,)], "iteration INT").write.mode("append").parquet(
                 f"{state_dir}/progress")
             out = spark.read.parquet(path)
-        else:
+        elif i % every == 0:
             out = checkpoint(ranks, "ranks")
+        else:
+            out = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+            out.count()
+        # Keep this iteration and the one before (the convergence test compares them);
+        # older ones are dropped. Lost blocks are recomputed from the last written table.
+        if out.is_cached:
+            cached.append(out)
+        while len(cached) > 2:
+            cached.pop(0).unpersist()
         if keep_history:
             history.append(out)
         return out
@@ -150,6 +170,10 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
             moved, delta = graph.rank_change(previous, current)
             return moved == 0 and delta <= tolerance
     last, ranks = graph.iterate_ranks(table, ranks, start, stop, materialize, until)
+    if ranks.is_cached:
+        ranks = checkpoint(ranks, "ranks")
+    for df in cached:
+        df.unpersist()
     table.release()
     return RankResult(ranks=ranks, iterations=last, history=history)
 
