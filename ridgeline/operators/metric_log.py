@@ -39,27 +39,68 @@ def is_finite(value) -> F.Column:
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
 
 
+MANIFEST_SCHEMA = "run_name STRING, version INT"
+TABLE_SCHEMA = ("run_name STRING, setting_id BIGINT, worker INT, step BIGINT, epoch INT, metric STRING, "
+                "value DOUBLE, logged_at TIMESTAMP")
+
+
+def _manifest(spark: SparkSession, table: str, version: int) -> DataFrame:
+    """Which version's data holds each run: one row per run."""
+    return spark.read.parquet(f"{table}/_manifest/v={version}")
+
+
+def _read_version(spark: SparkSession, table: str, version: int, manifest: DataFrame) -> DataFrame:
+    # An explicit schema keeps run_name a string even when run names look like numbers.
+    data = spark.read.schema(TABLE_SCHEMA).parquet(f"{table}/data/v={version}")
+    runs = manifest.where(F.col("version") == version).select("run_name")
+    # A semi-join on the partition column: Spark prunes the other runs' folders.
+    return data.join(runs, "run_name", "left_semi").select(*COLUMNS)
+
+
 def read_metrics_table(spark: SparkSession, table: str) -> DataFrame | None:
     """Latest complete version of a merged metrics table, or None if never written."""
     version = sinks.latest_progress(spark, f"{table}/_versions", "version")
     if version is None:
         return None
-    return spark.read.parquet(f"{table}/v={version}").select(*COLUMNS)
+    manifest = _manifest(spark, table, version)
+    versions = sorted(r[0] for r in manifest.select("version").distinct().collect())
+    parts = [_read_version(spark, table, v, manifest) for v in versions]
+    if not parts:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
-def merge_metrics(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
+def merge_metrics(spark: SparkSession, updates: DataFrame, table: str, max_versions: int = 16) -> DataFrame:
     """Upsert raw metric rows into the table at ``table``, one row per point.
 
-    Each merge writes a new version of the table, partitioned by ``run_name``, and only
-    then records the version number; readers always take the last recorded version, so a
-    merge that fails half-way leaves the previous table in place. Merging the same rows
-    again produces identical content.
+    The table is partitioned by ``run_name`` and versioned. A merge rewrites only the runs
+    that ``updates`` touches: their current rows plus the updates are resolved into a new
+    version's data folder, and a new manifest points those runs at it while every other
+    run keeps pointing at the version that already holds it. The version number is
+    recorded last, so a merge that fails half-way leaves the previous table in place.
+    When runs are spread over more than ``max_versions`` versions, the merge rewrites
+    every run into the new version (compaction). Merging the same rows again produces
+    identical content.
     """
     version = sinks.latest_progress(spark, f"{table}/_versions", "version")
-    combined = updates.select(*COLUMNS)
-    if version is not None:
-        combined = spark.read.parquet(f"{table}/v={version}").select(*COLUMNS).unionByName(combined)
     nxt = 0 if version is None else version + 1
-    winning_points(combined).write.mode("overwrite").partitionBy("run_name").parquet(f"{table}/v={nxt}")
+    updates = updates.select(*COLUMNS)
+    touched = updates.select("run_name").distinct()
+    if version is None:
+        combined, kept = updates, spark.createDataFrame([], MANIFEST_SCHEMA)
+    else:
+        current = read_metrics_table(spark, table)
+        manifest = _manifest(spark, table, version)
+        if manifest.select("version").distinct().count() > max_versions:
+            touched = manifest.select("run_name").unionByName(touched).distinct()
+        combined = current.join(touched, "run_name", "left_semi").unionByName(updates)
+        kept = manifest.join(touched, "run_name", "left_anti")
+    winning_points(combined).write.mode("overwrite").partitionBy("run_name").parquet(
+        f"{table}/data/v={nxt}")
+    (kept.unionByName(touched.select("run_name", F.lit(nxt).cast("int").alias("version")))
+     .write.mode("overwrite").parquet(f"{table}/_manifest/v={nxt}"))
     spark.createDataFrame([(nxt,)], "version INT").write.mode("append").parquet(f"{table}/_versions")
     return read_metrics_table(spark, table)

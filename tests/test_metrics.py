@@ -59,3 +59,38 @@ def test_merge_in_batches_and_rerun_is_stable(spark, sf001, tmp_dir):
             .where(~F.col("value").eqNullSafe(F.col("v2")) | ~F.col("logged_at").eqNullSafe(F.col("t2")))
         assert diff.count() == 0
     assert once.count() == whole.count() == again.count()
+
+
+def test_merge_rewrites_only_touched_runs(spark, sf001, tmp_dir):
+    raw = spark.read.parquet(f"{sf001}/training_metrics.parquet")
+    runs = sorted(r.run_name for r in raw.select("run_name").distinct().collect())
+    table = f"{tmp_dir}/metrics"
+    merge_metrics(spark, raw.where(F.col("run_name") != runs[-1]), table)
+    merge_metrics(spark, raw.where(F.col("run_name") == runs[-1]), table)
+    second = spark.read.parquet(f"{table}/data/v=1").select("run_name").distinct().collect()
+    assert [r.run_name for r in second] == [runs[-1]]
+    got = read_metrics_table(spark, table)
+    want = winning_points(raw)
+    assert got.count() == want.count()
+    key = ["run_name", "worker", "step", "metric"]
+    assert got.join(want.select(*key, F.col("value").alias("v")), key) \
+        .where(~F.col("value").eqNullSafe(F.col("v"))).count() == 0
+
+
+def test_merge_compacts_many_versions(spark, sf001, tmp_dir):
+    raw = spark.read.parquet(f"{sf001}/training_metrics.parquet")
+    table = f"{tmp_dir}/metrics"
+    for part in raw.randomSplit([0.25] * 4, seed=1):
+        merge_metrics(spark, part, table, max_versions=1)
+    assert read_metrics_table(spark, table).count() == winning_points(raw).count()
+
+
+def test_numeric_looking_run_names_stay_text(spark, tmp_dir):
+    import datetime
+    t = datetime.datetime(2026, 3, 1)
+    rows = [("007", 1, 0, 0, 0, "loss", 1.0, t), ("42", 1, 0, 0, 0, "loss", 2.0, t)]
+    table = f"{tmp_dir}/metrics"
+    merge_metrics(spark, spark.createDataFrame(rows, SCHEMA), table)
+    merge_metrics(spark, spark.createDataFrame([("42", 1, 0, 1, 0, "loss", 3.0, t)], SCHEMA), table)
+    got = sorted((r.run_name, r.step) for r in read_metrics_table(spark, table).collect())
+    assert got == [("007", 0), ("42", 0), ("42", 1)]
