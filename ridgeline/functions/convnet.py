@@ -29,7 +29,6 @@ LAYOUT = [
     ("dense2/kernel", (120, 84)), ("dense2/bias", (84,)),
     ("dense3/kernel", (84, 10)), ("dense3/bias", (10,)),
 ]
-LAYER_OF = {"conv1": 1, "conv2": 2, "dense1": 3, "dense2": 4, "dense3": 5}
 SIZES = [int(np.prod(s)) for _, s in LAYOUT]
 N_PARAMS = sum(SIZES)
 OFFSETS = np.concatenate([[0], np.cumsum(SIZES)]).astype(int)
