@@ -25,6 +25,7 @@ def test_matches_reference_sql(spark, sf001, name, fn, sql, key):
 
 
 def test_web_edge_lines_literal(spark):
+    # Made-up lines for the test, some deliberately malformed.
     lines = lines_df(spark, ["# note", "1\t2#x", "1\t2\t3", "a\tb\r", "1 2", ""])
     parsed = parse_edge_lines(lines, "web", on_malformed="drop")
     assert sorted((r.src, r.dst) for r in parsed.edges.collect()) == [("1", "2"), ("1", "2#x"), ("a", "b\r")]
@@ -32,6 +33,7 @@ def test_web_edge_lines_literal(spark):
 
 
 def test_malformed_fails_by_default(spark):
+    # Made-up lines for the test, some deliberately malformed.
     lines = lines_df(spark, ["1\t2", "1 2"])
     with pytest.raises(Exception, match="malformed edge line"):
         parse_edge_lines(lines, "web").edges.collect()

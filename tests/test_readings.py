@@ -163,6 +163,7 @@ def test_typed_sort_positions(spark, reading_case):
 
 
 def test_sort_literal_edge_cases(spark):
+    # Made-up CSV lines for the test, some deliberately malformed.
     raw = ["id,name,cc,ts", "1,a,US,9", "2,b,US,10", "id,name,cc,ts", '3,"x,y",DE,5',
            "4, d ,,7", "5,e,DE,extra,1", "1,a,US,9"]
     result, _, header = R.sorted_lines(lines_df(spark, raw))
@@ -176,6 +177,7 @@ def test_sort_literal_edge_cases(spark):
 
 
 def test_quoted_fields_and_reasons(spark):
+    # Made-up readings for the test, some deliberately corrupted.
     raw = ["station_id,station_name,country,sensor,value,unit,battery_pct,recorded_at",
            'S1,"Name, with comma",de ,temp,1.5,C,,1772323364045',
            'S2,"He said ""hi""",,temp,2,C,7,1772323364',

@@ -20,6 +20,7 @@ def write_part(spark, folder, name, rows, schema=LINES):
 
 
 def web_rows(start, n):
+    # Made-up edge lines for the test: comments and deliberately malformed lines mixed in.
     rows = []
     for i in range(start, start + n):
         text = "# comment" if i % 11 == 0 else ("bad line" if i % 13 == 0 else f"{i % 7}\t{i % 5}")
@@ -48,6 +49,7 @@ def test_edges_exactly_once_across_restarts(spark, tmp_dir):
 
 
 def test_running_in_degree_over_batches(spark, tmp_dir):
+    # Made-up lines for the test, some deliberately malformed.
     src = os.path.join(tmp_dir, "in")
     run = J.StreamRun(checkpoint=os.path.join(tmp_dir, "ck"), sink=os.path.join(tmp_dir, "out"),
                       max_files_per_trigger=1)
@@ -68,6 +70,7 @@ def test_running_in_degree_over_batches(spark, tmp_dir):
 
 
 def test_dedupe_keeps_first_copy(spark, tmp_dir):
+    # Made-up CSV lines for the test, with repeats, blanks and header copies.
     src = os.path.join(tmp_dir, "in")
     run = J.StreamRun(checkpoint=os.path.join(tmp_dir, "ck"), sink=os.path.join(tmp_dir, "out"),
                       max_files_per_trigger=1)
