@@ -78,20 +78,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, second: bool = False) -> np.ndarray:
-    """64-bit hashes of the byte strings ``data[start:end]``, equal for equal strings.
+class SpanHasher:
+    """64-bit hashes of spans of one byte array, equal for equal strings.
 
     ``second`` gives an independent hash; with both, strings have a 128-bit key.
     """
-    n = len(data) + 1
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_ODD, _ODD_INVERSE)):
-            steps = np.full(max(n, 1 << 16), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    total = np.zeros(n, np.uint64)
-    np.cumsum(_BYTE_VALUES[int(second)][data] * _powers[0][:n - 1], out=total[1:])
-    return mix((total[end] - total[start]) * _powers[1][start] + (end - start).astype(np.uint64))
+
+    def __init__(self, data: np.ndarray, second: bool = False):
+        n = len(data) + 1
+        if len(_powers[0]) < n:
+            for i, base in enumerate((_ODD, _ODD_INVERSE)):
+                steps = np.full(max(n, 1 << 16), base, np.uint64)
+                steps[0] = 1
+                _powers[i] = np.cumprod(steps, dtype=np.uint64)
+        self.total = np.zeros(n, np.uint64)
+        np.cumsum(_BYTE_VALUES[int(second)][data] * _powers[0][:n - 1], out=self.total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * _powers[1][start] + (end - start).astype(np.uint64))
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, second: bool = False) -> np.ndarray:
+    """Hashes of ``data[start:end]`` (see :class:`SpanHasher`)."""
+    return SpanHasher(data, second)(start, end)
 
 
 def words_of(block: Block, lower: bool = True, hashed: bool = True) -> Words:
