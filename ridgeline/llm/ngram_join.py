@@ -243,3 +243,16 @@ def spanning_links(sets: list[np.ndarray], blocks: np.ndarray, percent: int) ->
                 right.append(j)
                 label[label == label[j]] = label[i]
     return np.array(left, np.int64), np.array(right, np.int64)
+
+
+def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates of a document with a smaller id.
+
+    Documents without words are no duplicates of each other and stay, as do rows without an
+    id. Rows that repeat an id share its fate.
+    """
+    dropped = checkpoint(near_duplicates(docs, doc_id, text, k, percent).where("doc_id != component_id")
+                         .select(F.col("doc_id").alias("_duplicate")).distinct(), "duplicates")
+    if dropped.count() <= 4_000_000:         # 8 bytes each: at most 32 MB; else Spark shuffles both sides
+        dropped = F.broadcast(dropped)
+    return docs.join(dropped, F.col(f"`{doc_id}`").cast("bigint") == F.col("_duplicate"), "left_anti")
