@@ -122,6 +122,15 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     return doc[at], start[at], reach[np.append(at[1:], len(doc)) - 1]
 
 
+def _pack(data: bytes) -> bytes:
+    """Bytes compressed for the exchange, after their length."""
+    return len(data).to_bytes(8, "big") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "big"), codec="zstd", asbytes=True)
+
+
 def _run_rows(rows: list[tuple], parts: int) -> pa.RecordBatch:
     """Settle equal surroundings in a task's suffixes, and cut the rest into front-coded runs."""
     doc, place, first, last, seed, around, right, left = (np.concatenate(c) for c in zip(*rows))
@@ -147,7 +156,7 @@ def _run_rows(rows: list[tuple], parts: int) -> pa.RecordBatch:
         lefts = left[rows_of][np.arange(SPAN - 1) < before[:, None]]
         for name, value in zip(RUN_COLUMNS, (p, shared.tobytes(), more.tobytes(), rest, before.astype(np.uint8).tobytes(),
                                              lefts.tobytes(), doc[rows_of].tobytes(), first[rows_of].tobytes(), None)):
-            out[name].append(value)
+            out[name].append(_pack(value) if isinstance(value, bytes) else value)
     if len(known[0]):
         for name in RUN_COLUMNS:
             out[name].append(int(doc[0]) % parts if name == "part" else np.stack(known).tobytes() if name == "known" else None)
@@ -197,6 +206,7 @@ def _merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Ite
             if row["known"] is not None:
                 found.append(np.frombuffer(row["known"], np.int64).reshape(3, -1))
                 continue
+            row = {name: _unpack(value) for name, value in row.items() if isinstance(value, bytes)}
             shared, before = np.frombuffer(row["shared"], np.uint8), np.frombuffer(row["before"], np.uint8).astype(np.int64)
             rights = decode(shared, np.frombuffer(row["more"], np.uint8), row["rest"])
             ends = np.cumsum(before).tolist()
@@ -277,9 +287,6 @@ def remove_repeated_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     from each, and equal places in them do not count as earlier.
     """
     spans = repeated_spans(docs, doc_id, text)
-    entries = spans.agg(F.sum(F.size("starts") + 2)).first()[0] or 0
-    if entries <= 1_000_000:         # 16 bytes each: at most 16 MB; else Spark shuffles both sides
-        spans = F.broadcast(spans)
     cut = F.arrow_udf(_cut, "kept binary, n_removed bigint, n_spans bigint").asNondeterministic()
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).join(spans, "doc_id", "left")
     return (rows.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
