@@ -64,7 +64,7 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _pieces(texts: pa.Array) -> Iterator[tuple[Block, int]]:
     """Blocks of texts with the place of their first byte in its text; a very long text comes in
     parts that overlap, so that each of its strings lies in exactly one."""
-    for block in text_blocks(texts):
+    for block in text_blocks(texts, 1 << 20):
         for at in range(0, max(1, len(block.data) - LENGTH + 1), PIECE) if block.n == 1 else (0,):
             data = block.data[at:at + PIECE + LENGTH - 1] if block.n == 1 else block.data
             yield Block(block.first, data, np.array([0, len(data)]) if block.n == 1 else block.offsets), at
@@ -253,7 +253,7 @@ def _later_copies(texts: list[bytes], group: np.ndarray, doc: np.ndarray, first:
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, starts, ends``: bytes to remove, as separate spans in order, for each document
     that has any. Rows without an id are not compared."""
-    parts = 2 * shuffle_partitions(docs.sparkSession)
+    parts = 4 * shuffle_partitions(docs.sparkSession)
     known = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     runs = known.mapInArrow(_sorter(repeated_anchors(known, parts), parts),
                             ", ".join(f"{c} {'int' if c == 'part' else 'binary'}" for c in RUN_COLUMNS))
