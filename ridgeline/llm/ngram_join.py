@@ -19,6 +19,7 @@ least ``percent`` / 100. The join is exact and never lists the pairs of a group
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,7 +136,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     schema = "doc_id bigint, n_shingles bigint, set_id bigint, matches int, prefix array<bigint>"
     found = checkpoint(docs.mapInArrow(_prefixes(frequencies, k, percent), schema), "prefixes")
 
-    members = _candidate_groups(found, block_shingles)
+    members = _candidate_groups(found, percent, block_shingles)
     links = _verified_links(docs, members, k, percent)
     groups = connected_components(links)
 
@@ -150,26 +151,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     .otherwise(F.col("component_id")).alias("component_id")))
 
 
-def _candidate_groups(found: DataFrame, block_shingles: int) -> DataFrame:
+def _candidate_groups(found: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """``set_id, doc_id, grp, blocks``: sets that may have a partner, by candidate group."""
     sets = found.where("set_id is not null")
     tokens = sets.select("set_id", "matches", F.explode("prefix").alias("token"))
     shared = (tokens.groupBy("token")
-              .agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.min("matches").alias("least"))
-              .where("lo != hi").select("token", "least"))
-    # Copies of a set repeat its tokens, so matches are counted against the copies.
-    hits = checkpoint(tokens.select("set_id", "token").join(shared, "token")
-                      .groupBy("set_id", "token", "least").agg(F.count(F.lit(1)).alias("copies")), "shared")
+              .agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"), F.min("matches").alias("least"),
+                   F.count(F.lit(1)).alias("frequency"))
+              .where("lo != hi").select("token", "least", "frequency"))
+    hits = checkpoint(tokens.select("set_id", "token").join(shared, "token").distinct(), "shared")
     # A partner that asks for x matches shares x tokens whose smallest demand is x or less.
     up_to = Window.partitionBy("set_id").orderBy("least").rangeBetween(Window.unboundedPreceding, 0)
     enough = (hits.groupBy("set_id", "least").agg(F.count(F.lit(1)).alias("n"))
               .select("set_id", "least", F.sum("n").over(up_to).alias("n"))
-              .where("n >= least").select("set_id").distinct())
-    kept = checkpoint(hits.join(enough, "set_id").select("set_id", "token"), "candidates")
-    hubs = kept.groupBy("token").agg(F.min("set_id").alias("hub"))
-    groups = connected_components(kept.join(hubs, "token").select("set_id", "hub").distinct())
+              .where("n >= least").groupBy("set_id").agg(F.min("least").alias("demand")))
     sizes = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    members = groups.join(sizes, F.col("node") == F.col("set_id"))
+    candidates = checkpoint(enough.join(sizes, "set_id"), "candidates")
+    # Partners share at least as many tokens as either demands, so each can do without the
+    # most frequent half of its demand and they still have one in common. Their sizes lie
+    # within one class of each other. Both keep unrelated texts with a common passage apart.
+    common_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "token")
+    size_class = F.floor(F.log("n") * 0.999999 / (math.log(100 / percent) or 1)).cast("int")
+    kept = checkpoint(hits.join(candidates, "set_id").withColumn("r", F.row_number().over(common_first))
+                      .where("r > floor((demand - 1) / 2)")
+                      .select("set_id", "token", F.explode(F.array(size_class, size_class + 1)).alias("class")), "linking_tokens")
+    hubs = kept.groupBy("token", "class").agg(F.min("set_id").alias("hub"))
+    groups = connected_components(kept.join(hubs, ["token", "class"]).select("set_id", "hub").distinct())
+    members = groups.join(candidates, F.col("node") == F.col("set_id"))
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
     return checkpoint(members.join(blocks, "component")
                       .select("set_id", "doc_id", F.col("component").alias("grp"), "blocks"), "members")
