@@ -24,6 +24,12 @@ def pixel_matrix(column: pa.Array, width: int = N_FEATURES) -> np.ndarray:
     return flat.reshape(-1, width).astype(np.float64) / 255.0
 
 
+def pixel_bytes(column: pa.Array, width: int = N_FEATURES) -> np.ndarray:
+    """An Arrow list column of pixel values 0-255 as an ``(n, width)`` matrix of bytes."""
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(-1, width).astype(np.uint8)
+
+
 def split_params(theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return theta[: N_FEATURES * N_CLASSES].reshape(N_FEATURES, N_CLASSES), theta[N_FEATURES * N_CLASSES:]
 

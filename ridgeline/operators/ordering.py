@@ -46,7 +46,7 @@ def running_max_before(df: DataFrame, group: str, order: str, value: str, out: s
     unique within the group.
     """
     chunk = F.floor(F.col(order) / F.lit(chunk_rows)).alias("_chunk")
-    with_chunk = df.select("*", chunk)
+    with_chunk = checkpoint(df.select("*", chunk), "chunked")      # used twice below, computed once
     w_in = (Window.partitionBy(group, "_chunk").orderBy(order)
             .rowsBetween(Window.unboundedPreceding, -1))
     local = with_chunk.select("*", F.max(value).over(w_in).alias("_local"))

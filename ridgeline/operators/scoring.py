@@ -74,8 +74,7 @@ def evaluate(images: DataFrame, models: dict[int, np.ndarray], kind: str = "soft
              chunk: int | None = None) -> DataFrame:
     """``model_id, images, loss, accuracy`` of every model over all rows of ``images``.
 
-    All softmax models are stacked into one matrix, so each batch of images is scored
-    against every model with a single matrix product.
+    Each batch of images is read once and scored against every model in turn.
     """
     chunk = _chunk(kind, chunk)
     ids = np.array(sorted(models), dtype=np.int64)
@@ -148,10 +147,10 @@ def gradient_sums(images: DataFrame, theta: np.ndarray, kind: str = "softmax",
 
     partial = (spread(images.select(gcol.alias("grp"), "label", "pixels"))
                .mapInArrow(task, "grp BIGINT, n BIGINT, loss_sum DOUBLE, grad ARRAY<DOUBLE>"))
-    counts = partial.groupBy("grp").agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"))
-    sums = (partial.select("grp", F.posexplode("grad").alias("pos", "g"))
-            .groupBy("grp", "pos").agg(F.sum("g").alias("grad_sum")))
-    return counts.join(sums, "grp")
+    # Counts and losses travel with each element, so that the Python pass runs once.
+    return (partial.select("grp", "n", "loss_sum", F.posexplode("grad").alias("pos", "g"))
+            .groupBy("grp", "pos").agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"), F.sum("g").alias("grad_sum"))
+            .select("grp", "n", "loss_sum", "pos", "grad_sum"))
 
 
 for _module in (sys.modules[__name__], LIN, CNN):

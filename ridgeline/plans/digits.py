@@ -3,6 +3,8 @@ evaluating and differentiating saved softmax models."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from ridgeline.functions.linear import N_CLASSES, N_FEATURES
 from ridgeline.operators import scoring
 from ridgeline.session import scratch_path
 from ridgeline.sources import sinks
-from ridgeline.sources.digits import check_images, compact_pixels, snapshot_arrays, vectors
+from ridgeline.sources.digits import check_images, compact_pixels, snapshot_arrays, snapshot_groups, vectors
 from ridgeline.sources.tables import read_table
 
 # --- reference SQL -------------------------------------------------------------------
@@ -212,9 +214,9 @@ def score_snapshot_softmax(spark: SparkSession, data_dir: str, snapshot_id: int
 def holdout_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean test loss and accuracy of every saved snapshot, per run and step."""
     snaps = read_table(spark, data_dir, "model_snapshots")
-    models = snapshot_arrays(snaps)
     test = compact_pixels(images(spark, data_dir).test)
-    evaluated = scoring.evaluate(test, models)
+    evaluated = reduce(DataFrame.union, [scoring.evaluate(test, models) for models in snapshot_groups(snaps)],
+                       spark.createDataFrame([], "model_id BIGINT, images BIGINT, loss DOUBLE, accuracy DOUBLE"))
     meta = snaps.select("snapshot_id", "run_name", "step")
     return (meta.join(evaluated, meta["snapshot_id"] == evaluated["model_id"], "left")
             .select("snapshot_id", "run_name", "step",

@@ -7,6 +7,8 @@ first reason that applies. Repeated images under other ids are kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,15 +64,17 @@ def compact_pixels(valid: DataFrame) -> DataFrame:
     return valid.withColumn("pixels", F.col("pixels").cast("array<smallint>"))
 
 
-def snapshot_arrays(snapshots: DataFrame, max_models: int = 512) -> dict[int, np.ndarray]:
-    """Saved softmax models as flat parameter vectors keyed by snapshot id.
+def snapshot_groups(snapshots: DataFrame, size: int = 256) -> Iterator[dict[int, np.ndarray]]:
+    """All saved softmax models in groups of about ``size`` (16 MB), split by hash of the id."""
+    groups = max(1, -(-snapshots.count() // size))
+    for g in range(groups):
+        models = snapshot_arrays(snapshots.where(F.pmod(F.xxhash64("snapshot_id"), F.lit(groups)) == g))
+        if models:
+            yield models
+
 
-    Models are small (7,850 values) and reach the driver only after their number is
-    checked, so the broadcast that follows has a known size.
-    """
-    n = snapshots.count()
-    if n > max_models:
-        raise ValueError(f"{n} snapshots exceed the broadcast limit of {max_models}; score them in groups")
+def snapshot_arrays(snapshots: DataFrame) -> dict[int, np.ndarray]:
+    """Saved softmax models (7,850 values each) as flat parameter vectors keyed by snapshot id."""
     out = {}
     for r in snapshots.select("snapshot_id", "weights", "bias").collect():
         w = np.asarray(r["weights"], dtype=np.float64)

@@ -209,3 +209,21 @@ def test_quarantine_report_counts_every_rejected_line(spark, reading_case):
     for r in R.reading_quarantine_report(spark, d).collect():
         got[r.source_file] = got.get(r.source_file, 0) + r.lines
     assert got == rejected
+
+
+def test_numbers_and_times_are_read_strictly(spark):
+    line = lambda value, battery, time: f"s,n,se,t,{value},C,{battery},{time}"
+    texts = ["header", line("12.5", "1000000000", "2026-03-01T10:00:00"), line("-.5e3", "", "2026-03-01T10:00:00+02:00"),
+             line("12.5F", "1", "1772359200000"), line("0x1p3", "1", "1772359200"), line("1", "99999999999", "1772359200"),
+             line("1", "5", "2026-03-01")]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        parsed = parse_readings(lines_df(spark, texts), "header")
+        good = {r.line_id: (r.value, r.battery_pct, r.t) for r in parsed.readings.selectExpr(
+            "line_id", "value", "battery_pct", "unix_seconds(recorded_at) as t").collect()}
+        bad = {r.line_id: r.reason for r in parsed.quarantine.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert good == {2: (12.5, 1000000000, 1772359200), 3: (-500.0, None, 1772352000), 7: (1.0, 5, 1772323200)}
+    assert bad == {4: "value not numeric", 5: "value not numeric", 6: "battery not an integer"}
