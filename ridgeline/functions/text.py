@@ -27,11 +27,6 @@ def second_char(line: Column) -> Column:
     return F.substring(line, 2, 1)
 
 
-def comma_fields(line: Column) -> Column:
-    """Split on every comma, ignoring quotes (the naive split)."""
-    return F.split(line, ",", -1)
-
-
 def namespace_of(title: Column) -> Column:
     """Part of a title before its first ':'; '' (article) when it has none."""
     return F.when(F.instr(title, ":") > 0, F.substring_index(title, ":", 1)).otherwise(F.lit(""))

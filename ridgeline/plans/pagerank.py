@@ -178,15 +178,23 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
     return RankResult(ranks=ranks, iterations=last, history=history)
 
 
-def web_edges(spark: SparkSession, data_dir: str, on_malformed: str = "drop") -> DataFrame:
-    return parse_edge_lines(read_table(spark, data_dir, "web_edge_lines"), "web",
-                            on_malformed=on_malformed).edges
+def _edges(parsed, quarantine: str | None) -> DataFrame:
+    """The parsed edges; malformed lines go to a table at ``quarantine`` when given."""
+    if quarantine:
+        sinks.write_part_files(parsed.quarantine, quarantine)
+    return parsed.edges
+
+
+def web_edges(spark: SparkSession, data_dir: str, on_malformed: str = "drop",
+              quarantine: str | None = None) -> DataFrame:
+    return _edges(parse_edge_lines(read_table(spark, data_dir, "web_edge_lines"), "web",
+                                   on_malformed=on_malformed), quarantine)
 
 
 def wiki_edges(spark: SparkSession, data_dir: str, namespace_rule: str = "documented",
-               on_malformed: str = "drop") -> DataFrame:
-    return parse_edge_lines(read_table(spark, data_dir, "wiki_link_lines"), "wiki",
-                            namespace_rule, on_malformed).edges
+               on_malformed: str = "drop", quarantine: str | None = None) -> DataFrame:
+    return _edges(parse_edge_lines(read_table(spark, data_dir, "wiki_link_lines"), "wiki",
+                                   namespace_rule, on_malformed), quarantine)
 
 
 def _saved(spark: SparkSession, ranks: DataFrame, name: str, output: str | None) -> DataFrame:
@@ -197,9 +205,11 @@ def _saved(spark: SparkSession, ranks: DataFrame, name: str, output: str | None)
 
 def pagerank_web_graph(spark: SparkSession, data_dir: str, iterations: int = 5,
                        output: str | None = None) -> DataFrame:
-    """Five iterations over the web-graph files; ranks saved as unordered part files."""
-    result = rank_pages(web_edges(spark, data_dir), iterations)
-    return _saved(spark, result.ranks, "pagerank_web_graph", output)
+    """Five iterations over the web-graph files; ranks saved as unordered part files at
+    ``output``, malformed lines at ``<output>_quarantine``."""
+    out = output or scratch_path(spark, "pagerank_web_graph")
+    result = rank_pages(web_edges(spark, data_dir, quarantine=f"{out}_quarantine"), iterations)
+    return _saved(spark, result.ranks, "pagerank_web_graph", out)
 
 
 def pagerank_partitioned(spark: SparkSession, data_dir: str, iterations: int = 5,
@@ -258,16 +268,20 @@ def pagerank_one_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_wiki_links(spark: SparkSession, data_dir: str, iterations: int = 5,
                         output: str | None = None) -> DataFrame:
-    """Lower-cased wiki graph, article and category destinations only."""
-    result = rank_pages(wiki_edges(spark, data_dir), iterations)
-    return _saved(spark, result.ranks, "pagerank_wiki_links", output)
+    """Lower-cased wiki graph, article and category destinations only. Malformed lines go to
+    ``<output>_quarantine``."""
+    out = output or scratch_path(spark, "pagerank_wiki_links")
+    result = rank_pages(wiki_edges(spark, data_dir, quarantine=f"{out}_quarantine"), iterations)
+    return _saved(spark, result.ranks, "pagerank_wiki_links", out)
 
 
 def pagerank_wiki_links_as_coded(spark: SparkSession, data_dir: str, iterations: int = 5,
                                  output: str | None = None) -> DataFrame:
-    """Wiki graph with the as-coded line filter (second character ':' dropped)."""
-    result = rank_pages(wiki_edges(spark, data_dir, "as_coded"), iterations)
-    return _saved(spark, result.ranks, "pagerank_wiki_links_as_coded", output)
+    """Wiki graph with the as-coded line filter (second character ':' dropped). Malformed lines
+    go to ``<output>_quarantine``."""
+    out = output or scratch_path(spark, "pagerank_wiki_links_as_coded")
+    result = rank_pages(wiki_edges(spark, data_dir, "as_coded", quarantine=f"{out}_quarantine"), iterations)
+    return _saved(spark, result.ranks, "pagerank_wiki_links_as_coded", out)
 
 
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
@@ -307,10 +321,12 @@ def rank_edge_files(spark: SparkSession, pattern: str, file_type: str = "web", i
     ``file_type`` is ``web`` (tab-separated ids with ``#`` comments) or ``wiki``
     (tab-separated titles, lower-cased, with ``namespace_rule``). Malformed lines fail the
     job unless ``on_malformed='drop'``. Ranks are written as unordered part files
-    (Parquet, or ``fmt='tsv'``) to ``output`` when given.
+    (Parquet, or ``fmt='tsv'``) to ``output`` when given, and dropped lines to
+    ``<output>_quarantine``.
     """
     from ridgeline.sources.tables import read_text_lines
-    edges = parse_edge_lines(read_text_lines(spark, pattern), file_type, namespace_rule, on_malformed).edges
+    keep = f"{output}_quarantine" if output and on_malformed == "drop" else None
+    edges = _edges(parse_edge_lines(read_text_lines(spark, pattern), file_type, namespace_rule, on_malformed), keep)
     ranks = rank_pages(edges, iterations, num_partitions=num_partitions).ranks
     if output:
         sinks.write_part_files(ranks.select("node", "rank"), output, fmt=fmt)

@@ -21,24 +21,18 @@ def write_part_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
         raise ValueError(f"unknown output format {fmt!r}")
 
 
-def write_ordered_text(df: DataFrame, path: str, order_col: str = "pos",
-                       text_col: str = "line", single_file: bool = True) -> None:
-    """Write the text column in ``order_col`` order.
-
-    ``single_file=True`` produces one part file (one task does the final write, which is
-    what a single output file means). Otherwise the rows are range-partitioned on the
-    order column and each part file holds a consecutive run, so the files read in name
-    order give the same sequence.
-    """
-    ordered = df.orderBy(order_col).select(text_col)
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").text(path)
-
-
-def append_metrics(df: DataFrame, path: str) -> None:
-    """Append metric rows to a table partitioned by ``run_id``."""
-    df.write.mode("append").partitionBy("run_id").parquet(path)
+def write_ordered_text(df: DataFrame, path: str, order_col: str = "pos", text_col: str = "line") -> None:
+    """Write the text column in ``order_col`` order as one file, which one task writes."""
+    df.orderBy(order_col).select(text_col).coalesce(1).write.mode("overwrite").text(path)
+
+
+def write_ordered_parts(df: DataFrame, path: str, part_col: str = "part", order_col: str = "pos",
+                        text_col: str = "line") -> None:
+    """Write the text column as one file per part, in order, under folders ``file=000000`` and
+    up, so the files read in name order give the whole text. Each task writes whole parts."""
+    (df.withColumn("file", F.format_string("%09d", F.col(part_col)))
+     .repartitionByRange("file").sortWithinPartitions("file", order_col)
+     .select("file", text_col).write.mode("overwrite").partitionBy("file").text(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -77,13 +77,13 @@ def test_text_files_get_exact_line_numbers(spark, tmp_dir):
 
 
 def test_ordered_part_files_read_back_in_order(spark, tmp_dir):
-    df = spark.range(0, 5000).select(F.col("id").alias("pos"), F.format_string("row %05d", "id").alias("line"))
+    df = spark.range(0, 5000).selectExpr("id as pos", "format_string('row %05d', id) as line", "cast(id div 700 as int) as part")
     out = os.path.join(tmp_dir, "ordered")
-    sinks.write_ordered_text(df.repartition(7), out, single_file=False)
-    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    sinks.write_ordered_parts(df.repartition(7), out)
     lines = []
-    for p in parts:
-        with open(os.path.join(out, p)) as f:
+    for folder in sorted(p for p in os.listdir(out) if p.startswith("file=")):
+        [name] = [p for p in os.listdir(os.path.join(out, folder)) if p.endswith(".txt")]
+        with open(os.path.join(out, folder, name)) as f:
             lines.extend(f.read().splitlines())
     assert lines == [f"row {i:05d}" for i in range(5000)]
 

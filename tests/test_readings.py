@@ -1,5 +1,6 @@
 import csv
 import datetime
+import glob
 import math
 import re
 
@@ -227,3 +228,13 @@ def test_numbers_and_times_are_read_strictly(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert good == {2: (12.5, 1000000000, 1772359200), 3: (-500.0, None, 1772352000), 7: (1.0, 5, 1772323200)}
     assert bad == {4: "value not numeric", 5: "value not numeric", 6: "battery not an integer"}
+
+
+def test_part_files_in_name_order_give_the_sorted_text(spark, sf0001, tmp_dir):
+    rows = R.sort_reading_csv_part_files(spark, sf0001, output=f"{tmp_dir}/out", lines_per_file=300).orderBy("pos").collect()
+    want = [r.line for r in R.sort_reading_csv(spark, sf0001).orderBy("pos").collect()]
+    assert [r.line for r in rows] == want and [r.pos for r in rows] == list(range(len(want)))
+    assert [r.part for r in rows] == sorted(r.part for r in rows) and rows[-1].part >= 2
+    files = sorted(glob.glob(f"{tmp_dir}/out/sorted/*/*.txt"))
+    assert len(files) == rows[-1].part + 1
+    assert "".join(open(f, encoding="utf-8", newline="").read() for f in files) == "".join(x + "\n" for x in want)
