@@ -30,8 +30,8 @@ from ridgeline.session import checkpoint, shuffle_partitions
 
 LENGTH, SEED = 100, 32
 SPAN = LENGTH - SEED + 1          # places of a seed in a string
-FILTER_BITS = 27                  # bits of the table of repeated anchors (16 MB)
-RUN_ROWS = 150_000                # suffixes sorted at once in a task
+FILTER_BITS = 28                  # bits of the table of repeated anchors (32 MB)
+RUN_ROWS = 300_000                # suffixes sorted at once in a task
 PIECE = 1 << 22                   # longest part of a text looked at in one go
 
 
@@ -73,7 +73,7 @@ def _pieces(texts: pa.Array) -> Iterator[tuple[Block, int]]:
 def repeated_anchors(docs: DataFrame, parts: int) -> np.ndarray:
     """Bits by anchor hash, set for all anchors that occur more than once.
 
-    Different anchors may share a bit. That costs time, never results; at 16 MB the table
+    Different anchors may share a bit. That costs time, never results; at 32 MB the table
     tells apart some hundred million anchors.
     """
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,13 +93,12 @@ def repeated_anchors(docs: DataFrame, parts: int) -> np.ndarray:
         bits[twice - edges[part]] = True
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["part", "data"])
 
-    edges = np.linspace(0, 1 << FILTER_BITS, parts + 1).astype(np.int64)
-    table = np.zeros(1 << FILTER_BITS, bool)
+    edges = np.linspace(0, 1 << (FILTER_BITS - 3), parts + 1).astype(np.int64) * 8      # whole bytes for each part
+    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     schema = "part int, data binary"
     for row in docs.select("text").mapInArrow(gather, schema).groupBy("part").applyInArrow(mark, schema).collect():
-        size = edges[row.part + 1] - edges[row.part]
-        table[edges[row.part]:edges[row.part + 1]] = np.unpackbits(np.frombuffer(row.data, np.uint8))[:size]
-    return np.packbits(table)
+        table[edges[row.part] // 8:edges[row.part + 1] // 8] = np.frombuffer(row.data, np.uint8)
+    return table
 
 
 def _windows(data: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +123,7 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
 
 def _pack(data: bytes) -> bytes:
     """Bytes compressed for the exchange, after their length."""
-    return len(data).to_bytes(8, "big") + pa.compress(data, codec="zstd", asbytes=True)
+    return len(data).to_bytes(8, "big") + pa.Codec("zstd", compression_level=7).compress(data, asbytes=True)
 
 
 def _unpack(data: bytes) -> bytes:
