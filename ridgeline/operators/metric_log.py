@@ -73,7 +73,7 @@ def read_metrics_table(spark: SparkSession, table: str) -> DataFrame | None:
     return out
 
 
-def merge_metrics(spark: SparkSession, updates: DataFrame, table: str, max_versions: int = 16) -> DataFrame:
+def merge_metrics(spark: SparkSession, updates: DataFrame, table: str) -> DataFrame:
     """Upsert raw metric rows into the table at ``table``, one row per point.
 
     The table is partitioned by ``run_name`` and versioned. A merge rewrites only the runs
@@ -81,26 +81,35 @@ def merge_metrics(spark: SparkSession, updates: DataFrame, table: str, max_versi
     version's data folder, and a new manifest points those runs at it while every other
     run keeps pointing at the version that already holds it. The version number is
     recorded last, so a merge that fails half-way leaves the previous table in place.
-    When runs are spread over more than ``max_versions`` versions, the merge rewrites
-    every run into the new version (compaction). Merging the same rows again produces
-    identical content.
+    Merging the same rows again produces identical content. After many merges,
+    :func:`compact_metrics` brings all runs together again.
     """
-    version = sinks.latest_progress(spark, f"{table}/_versions", "version")
-    nxt = 0 if version is None else version + 1
     updates = updates.select(*COLUMNS)
     touched = updates.select("run_name").distinct()
+    version = sinks.latest_progress(spark, f"{table}/_versions", "version")
     if version is None:
-        combined, kept = updates, spark.createDataFrame([], MANIFEST_SCHEMA)
-    else:
-        current = read_metrics_table(spark, table)
-        manifest = _manifest(spark, table, version)
-        if manifest.select("version").distinct().count() > max_versions:
-            touched = manifest.select("run_name").unionByName(touched).distinct()
-        combined = current.join(touched, "run_name", "left_semi").unionByName(updates)
-        kept = manifest.join(touched, "run_name", "left_anti")
-    winning_points(combined).write.mode("overwrite").partitionBy("run_name").parquet(
-        f"{table}/data/v={nxt}")
-    (kept.unionByName(touched.select("run_name", F.lit(nxt).cast("int").alias("version")))
-     .write.mode("overwrite").parquet(f"{table}/_manifest/v={nxt}"))
-    spark.createDataFrame([(nxt,)], "version INT").write.mode("append").parquet(f"{table}/_versions")
+        return _write_version(spark, table, 0, updates, touched, spark.createDataFrame([], MANIFEST_SCHEMA))
+    current = read_metrics_table(spark, table).join(touched, "run_name", "left_semi")
+    kept = _manifest(spark, table, version).join(touched, "run_name", "left_anti")
+    return _write_version(spark, table, version + 1, current.unionByName(updates), touched, kept)
+
+
+def compact_metrics(spark: SparkSession, table: str) -> DataFrame | None:
+    """Rewrite all runs of a merged table into one new version, for faster reads."""
+    version = sinks.latest_progress(spark, f"{table}/_versions", "version")
+    if version is None:
+        return None
+    runs = _manifest(spark, table, version).select("run_name")
+    return _write_version(spark, table, version + 1, read_metrics_table(spark, table), runs,
+                          spark.createDataFrame([], MANIFEST_SCHEMA))
+
+
+def _write_version(spark: SparkSession, table: str, version: int, rows: DataFrame, runs: DataFrame,
+                   kept: DataFrame) -> DataFrame:
+    # Rebalancing gathers each run's rows into few files and splits the runs that are large.
+    (winning_points(rows).hint("rebalance", "run_name").write.mode("overwrite").partitionBy("run_name")
+     .parquet(f"{table}/data/v={version}"))
+    (kept.unionByName(runs.select("run_name", F.lit(version).cast("int").alias("version")))
+     .write.mode("overwrite").parquet(f"{table}/_manifest/v={version}"))
+    spark.createDataFrame([(version,)], "version INT").write.mode("append").parquet(f"{table}/_versions")
     return read_metrics_table(spark, table)

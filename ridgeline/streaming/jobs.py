@@ -8,10 +8,9 @@ micro-batch id (``.../batch_id=N``) with overwrite. When a job restarts, Spark r
 last unfinished micro-batch with the same input, which rewrites that batch's folder
 instead of adding a second copy.
 
-Counts that change over time (in-degrees, hourly windows) are kept in Spark's state
-store and emitted in *update* mode; each batch appends the changed rows, and readers
-take the newest row per key (:func:`latest_per_key`). The hourly windows also carry a
-watermark, so state for windows that can no longer change is dropped.
+Running counts and the lines seen so far are kept in Spark's state store. Tables that are
+replaced as a whole (in-degrees, open hours) have one version per micro-batch; a version
+counts once its batch is recorded in ``progress``, so readers never see half a table.
 """
 
 from __future__ import annotations
@@ -24,12 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.operators import scoring
-from ridgeline.operators.metric_log import COLUMNS as METRIC_COLUMNS
-from ridgeline.operators.metric_log import winning_points
+from ridgeline.operators.metric_log import TABLE_SCHEMA, merge_metrics, read_metrics_table
 from ridgeline.session import scratch_path
 from ridgeline.sources.digits import check_images, compact_pixels, snapshot_arrays
 from ridgeline.sources.edges import parse_edge_lines
 from ridgeline.sources.readings import parse_readings
+from ridgeline.sources.sinks import latest_progress, read_if_exists
 from ridgeline.sources.tables import first_line, read_table
 
 
@@ -70,10 +69,18 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return df.select(*[f.split()[0] for f in schema.split(",")])
 
 
-def latest_per_key(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Newest value per key from an update log with a ``batch_id`` column."""
-    return (updates.groupBy(*keys)
-            .agg(F.max_by(value, "batch_id").alias(value)))
+def finish_batch(spark: SparkSession, path: str, batch_id: int, **figures: str | None) -> None:
+    """Record in ``<path>/progress`` that the tables of a batch are complete."""
+    row = spark.range(1).select(*[F.lit(v).cast("string").alias(k) for k, v in figures.items()], F.lit(True).alias("done"))
+    write_batch(row, f"{path}/progress", batch_id)
+
+
+def read_version(spark: SparkSession, path: str, table: str, schema: str) -> DataFrame:
+    """The newest complete version of ``<path>/<table>`` (empty if there is none)."""
+    last = latest_progress(spark, f"{path}/progress", "batch_id")
+    if last is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{table}/batch_id={last}")
 
 
 def _await(queries: list[StreamingQuery]) -> None:
@@ -122,16 +129,20 @@ def stream_web_edges_to_table(spark: SparkSession, data_dir: str, run: StreamRun
 def running_in_degree(spark: SparkSession, pattern: str, run: StreamRun, wait: bool = True) -> list[StreamingQuery]:
     """Keep a running in-degree per lower-cased wiki page in the state store.
 
-    After every micro-batch the changed counts are appended to ``<sink>/updates``; the
-    complete table is the newest count per page. Malformed lines go to
-    ``<sink>/quarantine`` from a second query on the same files.
+    After every micro-batch the counts of all pages are written as a new version of
+    ``<sink>/counts``. Malformed lines go to ``<sink>/quarantine`` from a second query on the
+    same files.
     """
     schema = _schema_of(spark, pattern)
     lines = run.source(spark, pattern, schema)
     edges = parse_edge_lines(lines, "wiki", on_malformed="drop")
     counts = edges.edges.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_degree"))
-    q1 = run.start(counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch(df, f"{run.sink}/updates", bid)), "counts")
+
+    def replace(df: DataFrame, batch_id: int) -> None:
+        write_batch(df, f"{run.sink}/counts", batch_id)
+        finish_batch(df.sparkSession, run.sink, batch_id)
+
+    q1 = run.start(counts.writeStream.outputMode("complete").foreachBatch(replace), "counts")
     bad = parse_edge_lines(run.source(spark, pattern, schema), "wiki", on_malformed="drop").quarantine
     q2 = run.start(bad.writeStream.foreachBatch(
         lambda df, bid: write_batch(df, f"{run.sink}/quarantine", bid)), "quarantine")
@@ -141,8 +152,8 @@ def running_in_degree(spark: SparkSession, pattern: str, run: StreamRun, wait: b
 
 
 def in_degree_table(spark: SparkSession, sink: str) -> DataFrame:
-    updates = read_batches(spark, f"{sink}/updates", "node STRING, in_degree BIGINT, batch_id INT")
-    return latest_per_key(updates, ["node"], "in_degree")
+    """The counts after the last complete micro-batch."""
+    return read_version(spark, sink, "counts", "node STRING, in_degree BIGINT")
 
 
 def stream_link_in_degree(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
@@ -159,21 +170,19 @@ def dedupe_lines(spark: SparkSession, pattern: str, header: str, run: StreamRun,
                  wait: bool = True) -> StreamingQuery:
     """Pass on each distinct data line once, with the id of its first copy.
 
-    Each batch keeps the smallest id per line text, drops texts already written by
-    earlier batches (an anti-join with the sink, which is the memory of seen lines and
-    survives restarts), and writes the rest under its batch id.
+    The state store remembers every line with the times of the first and the last
+    micro-batch that held it. Both are equal only in the batch that brings a line for the
+    first time, and then the line is written. A batch costs what its own lines cost, however
+    many were seen before.
     """
-    sink = f"{run.sink}/lines"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        firsts = (df.where((F.col("line") != "") & (F.col("line") != F.lit(header)))
-                  .groupBy("line").agg(F.min("line_id").alias("line_id")))
-        seen = read_batches(spark, sink, "line_id BIGINT, line STRING, batch_id INT")
-        seen = seen.where(F.col("batch_id") != batch_id).select("line")
-        write_batch(firsts.join(seen, "line", "left_anti").select("line_id", "line"), sink, batch_id)
-
     lines = run.source(spark, pattern, _schema_of(spark, pattern))
-    q = run.start(lines.writeStream.foreachBatch(batch), "dedupe")
+    seen = (lines.where((F.col("line") != "") & (F.col("line") != F.lit(header)))
+            .withColumn("batch_time", F.current_timestamp())          # one value for a whole micro-batch
+            .groupBy("line").agg(F.min("line_id").alias("line_id"), F.min("batch_time").alias("first_seen"),
+                                 F.max("batch_time").alias("last_seen")))
+    q = run.start(seen.writeStream.outputMode("update").foreachBatch(
+        lambda df, bid: write_batch(df.where("first_seen = last_seen").select("line_id", "line"),
+                                    f"{run.sink}/lines", bid)), "dedupe")
     if wait:
         _await([q])
     return q
@@ -191,54 +200,86 @@ def stream_reading_dedupe(spark: SparkSession, data_dir: str, run: StreamRun | N
     return read_batches(spark, f"{run.sink}/lines", "line_id BIGINT, line STRING")
 
 
+HOURLY_SCHEMA = "country STRING, window_start TIMESTAMP, readings BIGINT"
+
+
 def hourly_country_counts(spark: SparkSession, pattern: str, header: str, run: StreamRun,
                           lateness: str = "4 days", wait: bool = True) -> StreamingQuery:
-    """Hourly counts of valid readings per country with a watermark of ``lateness``."""
+    """Hourly counts of valid readings per country that close ``lateness`` after their hour.
+
+    The watermark is the greatest reading time so far minus ``lateness``. Three tables result:
+    ``<sink>/closed`` gets each hour once, when the watermark passes its end; ``<sink>/open``
+    has the current counts of all other hours, one version per micro-batch; readings that
+    arrive for a closed hour are counted in ``<sink>/corrections``. A replayed micro-batch
+    starts from the version before it and writes the same rows again.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        session = df.sparkSession
+        counts = (parse_readings(df, header).readings
+                  .groupBy("country", F.date_trunc("hour", "recorded_at").alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("readings"), F.max("recorded_at").alias("latest"))).persist()
+        done = read_if_exists(session, f"{run.sink}/progress")
+        before = done and done.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        old = F.lit(before["watermark"] if before else None).cast("timestamp")
+        mark = (counts.agg(F.greatest(old, F.max("latest") - F.expr(f"interval {lateness}")).cast("string"))
+                .first()[0])
+        ended = lambda watermark: F.coalesce(F.col("window_start") + F.expr("interval 1 hour") <= watermark, F.lit(False))
+        write_batch(counts.where(ended(old)).drop("latest"), f"{run.sink}/corrections", batch_id)
+        current = counts.where(~ended(old)).drop("latest")
+        if before:
+            current = current.unionByName(session.read.schema(HOURLY_SCHEMA).parquet(
+                f"{run.sink}/open/batch_id={before['batch_id']}"))
+        current = current.groupBy("country", "window_start").agg(F.sum("readings").alias("readings")).persist()
+        new = F.lit(mark).cast("timestamp")
+        write_batch(current.where(ended(new)), f"{run.sink}/closed", batch_id)
+        write_batch(current.where(~ended(new)), f"{run.sink}/open", batch_id)
+        finish_batch(session, run.sink, batch_id, watermark=mark)
+        current.unpersist()
+        counts.unpersist()
+
     lines = run.source(spark, pattern, _schema_of(spark, pattern))
-    valid = parse_readings(lines, header).readings
-    counts = (valid.withWatermark("recorded_at", lateness)
-              .groupBy(F.window("recorded_at", "1 hour"), "country")
-              .agg(F.count(F.lit(1)).alias("readings"))
-              .select("country", F.col("window.start").alias("window_start"), "readings"))
-    q = run.start(counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: write_batch(df, f"{run.sink}/updates", bid)), "hourly")
+    q = run.start(lines.writeStream.foreachBatch(batch), "hourly")
     if wait:
         _await([q])
     return q
 
 
+def hourly_table(spark: SparkSession, sink: str) -> DataFrame:
+    """Closed and open hours together, corrections included."""
+    every = (read_batches(spark, f"{sink}/closed", HOURLY_SCHEMA)
+             .unionByName(read_batches(spark, f"{sink}/corrections", HOURLY_SCHEMA))
+             .unionByName(read_version(spark, sink, "open", HOURLY_SCHEMA)))
+    return every.groupBy("country", "window_start").agg(F.sum("readings").alias("readings"))
+
+
 def stream_readings_country_hourly(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Stream reading lines into hourly counts per country; returns the counts."""
     run = run or StreamRun(checkpoint=scratch_path(spark, "stream_hourly_ckpt"),
                            sink=scratch_path(spark, "stream_hourly"))
     hourly_country_counts(spark, f"{data_dir.rstrip('/')}/reading_lines*.parquet",
                           _reading_header(spark, data_dir), run)
-    updates = read_batches(spark, f"{run.sink}/updates",
-                           "country STRING, window_start TIMESTAMP, readings BIGINT, batch_id INT")
-    return latest_per_key(updates, ["country", "window_start"], "readings")
+    return hourly_table(spark, run.sink)
 
 
 # --- training metrics -----------------------------------------------------------------
 
-def ingest_metrics(spark: SparkSession, pattern: str, run: StreamRun, lateness: str = "1 day",
-                   wait: bool = True) -> StreamingQuery:
-    """Append each micro-batch's winning row per point to ``<sink>/log``.
+def ingest_metrics(spark: SparkSession, pattern: str, run: StreamRun, wait: bool = True) -> StreamingQuery:
+    """Upsert each micro-batch into the metrics table at ``<sink>/metrics``.
 
-    Choosing the winner is associative, so the clean table is the winners over the whole
-    log (:func:`metrics_table`), whatever the batch boundaries, and replays change nothing.
+    Merging keeps the winning row per point and gives the same table for every split into
+    batches, so late rows are admitted and a replayed batch changes nothing.
     """
-    raw = run.source(spark, pattern, _schema_of(spark, pattern)).withWatermark("logged_at", lateness)
+    raw = run.source(spark, pattern, _schema_of(spark, pattern))
     q = run.start(raw.writeStream.foreachBatch(
-        lambda df, bid: write_batch(winning_points(df), f"{run.sink}/log", bid)), "metrics")
+        lambda df, bid: merge_metrics(df.sparkSession, df, f"{run.sink}/metrics")), "metrics")
     if wait:
         _await([q])
     return q
 
 
 def metrics_table(spark: SparkSession, sink: str) -> DataFrame:
-    schema = ("run_name STRING, setting_id BIGINT, worker INT, step BIGINT, epoch INT, metric STRING, "
-              "value DOUBLE, logged_at TIMESTAMP")
-    return winning_points(read_batches(spark, f"{sink}/log", schema)).select(*METRIC_COLUMNS)
+    table = read_metrics_table(spark, f"{sink}/metrics")
+    return spark.createDataFrame([], TABLE_SCHEMA) if table is None else table
 
 
 def stream_training_metrics(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.operators.metric_log import merge_metrics, read_metrics_table, winning_points
+from ridgeline.operators.metric_log import compact_metrics, merge_metrics, read_metrics_table, winning_points
 from ridgeline.plans import metrics as M
 
 from oracle import assert_same, duck
@@ -81,7 +81,8 @@ def test_merge_compacts_many_versions(spark, sf001, tmp_dir):
     raw = spark.read.parquet(f"{sf001}/training_metrics.parquet")
     table = f"{tmp_dir}/metrics"
     for part in raw.randomSplit([0.25] * 4, seed=1):
-        merge_metrics(spark, part, table, max_versions=1)
+        merge_metrics(spark, part, table)
+    compact_metrics(spark, table)
     assert read_metrics_table(spark, table).count() == winning_points(raw).count()
 
 

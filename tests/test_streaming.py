@@ -57,6 +57,7 @@ def test_running_in_degree_over_batches(spark, tmp_dir):
     rows = [(i + 1, "l.tsv", i + 1, texts[i % len(texts)]) for i in range(60)]
     write_part(spark, src, "p0", rows[:25])
     J.running_in_degree(spark, src, run)
+    first = J.in_degree_table(spark, run.sink)
     write_part(spark, src, "p1", rows[25:])
     J.running_in_degree(spark, src, run)
     got = {r.node: r.in_degree for r in J.in_degree_table(spark, run.sink).collect()}
@@ -67,6 +68,7 @@ def test_running_in_degree_over_batches(spark, tmp_dir):
             if ":" not in dst or dst.startswith("category:"):
                 want[dst] = want.get(dst, 0) + 1
     assert got == want
+    assert 0 < sum(r.in_degree for r in first.collect()) < sum(want.values())      # a table of its own per batch
 
 
 def test_dedupe_keeps_first_copy(spark, tmp_dir):
@@ -80,37 +82,46 @@ def test_dedupe_keeps_first_copy(spark, tmp_dir):
     write_part(spark, src, "p0", rows[:4])
     write_part(spark, src, "p1", rows[4:])
     J.dedupe_lines(spark, src, header, run)
+    write_part(spark, src, "p2", [(9, "r.csv", 9, "a,b,c"), (10, "r.csv", 10, "n,e,w"), (11, "r.csv", 11, "n,e,w")])
     J.dedupe_lines(spark, src, header, run)
     got = sorted(tuple(r) for r in J.read_batches(spark, f"{run.sink}/lines", "line_id BIGINT, line STRING").collect())
-    assert got == [(2, "a,b,c"), (5, "x,y,z"), (8, "q,r,s")]
+    assert got == [(2, "a,b,c"), (5, "x,y,z"), (8, "q,r,s"), (10, "n,e,w")]
 
 
-def test_hourly_counts_equal_batch(spark, tmp_dir):
+def test_hours_close_once_and_later_readings_are_corrections(spark, tmp_dir):
+    # Made-up readings for the test: ten days, one file a day, and some that arrive very late.
     src = os.path.join(tmp_dir, "in")
     run = J.StreamRun(checkpoint=os.path.join(tmp_dir, "ck"), sink=os.path.join(tmp_dir, "out"),
                       max_files_per_trigger=1)
     header = "station_id,station_name,country,sensor,value,unit,battery_pct,recorded_at"
-    base = 1772323200000
-    texts = [header] + [f"S{i},N,{['de', ' FR', ''][i % 3]},t,1.0,C,5,{base + (i * 997_000) % 86_400_000}"
-                        for i in range(90)]
-    # a late reading, two days behind the others
-    texts.append(f"S9,N,DE,t,1.0,C,5,{base - 2 * 86_400_000}")
+    base, day = 1772323200000, 86_400_000
+    texts = [f"S{i},N,{['de', ' FR', ''][i % 3]},t,1.0,C,5,{base + i * day // 9}" for i in range(90)]
+    texts[60] = f"S9,N,DE,t,1.0,C,5,{base}"                   # six days late: its hour has closed
+    texts[61] = f"S9,N,SE,t,1.0,C,5,{base + 5 * day}"         # one day late: its hour is open
     rows = [(i + 1, "r.csv", i + 1, t) for i, t in enumerate(texts)]
-    write_part(spark, src, "p0", rows[:50])
-    write_part(spark, src, "p1", rows[50:])
-    J.hourly_country_counts(spark, src, header, run)
-    updates = J.read_batches(spark, f"{run.sink}/updates",
-                             "country STRING, window_start TIMESTAMP, readings BIGINT, batch_id INT")
-    got = {(r.country, r.window_start): r.readings for r in
-           J.latest_per_key(updates, ["country", "window_start"], "readings").collect()}
-    want = {}
-    for t in texts[1:]:
-        f = t.split(",")
-        c = f[2].strip().upper() or None
-        ts = datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=int(f[7]))
-        key = (c, ts.replace(minute=0, second=0, microsecond=0))
-        want[key] = want.get(key, 0) + 1
-    assert got == want
+
+    def counts(df):
+        return {(r.country, r.window_start): r.readings for r in df.collect()}
+
+    for stop in (45, 90):                                     # stop and start again half-way
+        for lo in range(stop - 45, stop, 9):
+            write_part(spark, src, f"p{lo}", rows[lo:lo + 9])
+            if lo % 2 == 0:
+                J.hourly_country_counts(spark, src, header, run)
+        J.hourly_country_counts(spark, src, header, run)
+        want = {}
+        for t in texts[:stop]:
+            f = t.split(",")
+            ts = datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=int(f[7]))
+            key = (f[2].strip().upper() or None, ts.replace(minute=0, second=0, microsecond=0))
+            want[key] = want.get(key, 0) + 1
+        assert counts(J.hourly_table(spark, run.sink)) == want
+    closed = J.read_batches(spark, f"{run.sink}/closed", J.HOURLY_SCHEMA)
+    assert closed.count() == closed.select("country", "window_start").distinct().count() > 0
+    start = datetime.datetime(2026, 3, 1)
+    assert counts(J.read_batches(spark, f"{run.sink}/corrections", J.HOURLY_SCHEMA)) == {("DE", start): 1}
+    opened = J.read_version(spark, run.sink, "open", J.HOURLY_SCHEMA)
+    assert opened.count() + closed.count() == len(want)
 
 
 def test_metrics_stream_equals_merge(spark, tmp_dir):
