@@ -9,14 +9,13 @@ Degree counts and rank sums are plain ``groupBy`` aggregations, so Spark combine
 map-side before the shuffle and a page that receives a large share of all links costs one
 row per map task, not one row per link.
 
-The rank iteration joins edges with the current ranks on the *source*. A source with a
-huge out-degree would put all of its edges into one join partition, so sources whose
-degree exceeds ``E / P`` (``E`` edges, ``P`` partitions) are split into
-``ceil(deg / (E / P))`` salt buckets by a hash of the destination, and only their share
-rows are replicated once per bucket. Fewer than ``P`` sources can be that large (their
-degrees would otherwise sum to more than ``E``), which bounds the table of split sources
-that is broadcast. The link table is partitioned once by ``(src, salt)`` and reused by
-every iteration; per iteration only node-sized data is shuffled.
+The rank iteration joins links with the current ranks on the *source*. Links and ranks
+share one hash partitioning by page, so that join moves nothing; an iteration shuffles only
+the summed contributions, combined map-side. A source with a huge out-degree would put all
+of its links into one partition, so sources whose degree exceeds ``E / P`` (``E`` edges,
+``P`` partitions) are kept apart: their links are spread by destination and their ranks are
+broadcast. Fewer than ``P`` sources can be that large (their degrees would otherwise sum to
+more than ``E``), which bounds the broadcast.
 """
 
 from __future__ import annotations
@@ -26,9 +25,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.session import checkpoint, settings
+
 DAMPING = 0.85
 # The teleport term is written as the literal 0.15; 1 - 0.85 is a different double.
 TELEPORT = 0.15
@@ -69,10 +70,11 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 def rank_contributions(edges_with_ids: DataFrame) -> DataFrame:
     """Each edge's share of its source's initial rank of 1: ``1 / deg(src)``.
 
-    Input carries ``line_id, src, dst``. The degree comes from an aggregate joined back on
-    the source; adaptive execution splits a skewed source's partition in that join.
+    Input carries ``line_id, src, dst``. The degrees are written before they are joined back:
+    the join then reads two plain shuffles, and adaptive execution can split the partition of
+    a source that holds a large part of all edges.
     """
-    deg = edges_with_ids.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    deg = checkpoint(edges_with_ids.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")), "degrees")
     return (edges_with_ids.join(deg, "src")
             .select("line_id", "src", "dst", (F.lit(1.0) / F.col("_deg")).alias("contrib")))
 
@@ -81,47 +83,47 @@ def rank_contributions(edges_with_ids: DataFrame) -> DataFrame:
 class LinkTable:
     """Links prepared once for the rank iteration.
 
-    ``links``: ``src, salt, dst, mult`` partitioned by ``(src, salt)``.
-    ``nodes``: ``src, deg, fanout`` per source, partitioned by ``src``.
+    ``links`` and ``hub_links``: ``src, dst, weight``, the share of the source's rank that
+    goes to ``dst``. ``links`` is partitioned by ``src``, ``hub_links`` by ``dst``.
+    ``hubs``: the sources of ``hub_links``. ``nodes``: every source, partitioned by ``src``.
     """
 
     links: DataFrame
+    hub_links: DataFrame
+    hubs: DataFrame
     nodes: DataFrame
     num_partitions: int
-    edge_count: int
 
     def release(self) -> None:
-        self.links.unpersist()
-        self.nodes.unpersist()
+        for table in (self.links, self.hub_links, self.hubs, self.nodes):
+            table.unpersist()
+
+
+def fixed_partitions(spark: SparkSession, num_partitions: int):
+    """Settings under which every shuffle has ``num_partitions`` partitions, so that tables
+    shuffled by page at different times stay aligned."""
+    return settings(spark, {"spark.sql.shuffle.partitions": num_partitions, "spark.sql.adaptive.enabled": False})
 
 
 def prepare_links(edges: DataFrame, num_partitions: int, cache: bool = True) -> LinkTable:
     """Count repeated edges, compute degrees and lay links out for the iteration."""
     level = StorageLevel.MEMORY_AND_DISK if cache else StorageLevel.DISK_ONLY
-    pairs = (edges.select("src", "dst").groupBy("src", "dst")
-             .agg(F.count(F.lit(1)).alias("mult"))).persist(level)
-    deg = pairs.groupBy("src").agg(F.sum("mult").alias("deg")).persist(level)
-    edge_count = deg.agg(F.sum("deg")).first()[0] or 0
-    chunk = max(1, math.ceil(edge_count / max(1, num_partitions)))
-    # Fewer than num_partitions sources can exceed chunk, so this table is bounded.
-    split = (deg.where(F.col("deg") > chunk)
-             .select("src", F.ceil(F.col("deg") / F.lit(chunk)).cast("int").alias("fanout")))
-    nodes = (deg.join(F.broadcast(split), "src", "left")
-             .select("src", "deg", F.coalesce("fanout", F.lit(1)).alias("fanout"))
-             .repartition(num_partitions, "src")
-             .persist(level))
-    links = (pairs.join(F.broadcast(split), "src", "left")
-             .select("src",
-                     F.pmod(F.xxhash64("dst"), F.coalesce("fanout", F.lit(1))).cast("int").alias("salt"),
-                     "dst", "mult")
-             .repartition(num_partitions, "src", "salt")
-             .persist(level))
-    nodes.count()
-    links.count()
-    deg.unpersist()
-    pairs.unpersist()
-    return LinkTable(links=links, nodes=nodes, num_partitions=num_partitions,
-                     edge_count=int(edge_count))
+    with fixed_partitions(edges.sparkSession, num_partitions):
+        pairs = (edges.select("src", "dst").groupBy("src", "dst")
+                 .agg(F.count(F.lit(1)).alias("mult"))).persist(level)
+        nodes = pairs.groupBy("src").agg(F.sum("mult").alias("deg")).persist(level)
+        edge_count = nodes.agg(F.sum("deg")).first()[0] or 0
+        # Fewer than num_partitions sources can exceed this share, so this table is bounded.
+        hubs = nodes.where(F.col("deg") > max(1, math.ceil(edge_count / num_partitions))).persist(level)
+        weight = (F.col("mult") / F.col("deg")).alias("weight")
+        hub_links = (pairs.join(F.broadcast(hubs), "src").select("src", "dst", weight)
+                     .repartition(num_partitions, "dst").persist(level))
+        links = (pairs.join(F.broadcast(hubs), "src", "left_anti").repartition(num_partitions, "src")
+                 .join(nodes.hint("merge"), "src").select("src", "dst", weight).persist(level))
+        hub_links.count()
+        links.count()
+        pairs.unpersist()
+    return LinkTable(links, hub_links, hubs, nodes, num_partitions)
 
 
 def initial_ranks(table: LinkTable) -> DataFrame:
@@ -133,13 +135,13 @@ def rank_step(table: LinkTable, ranks: DataFrame) -> DataFrame:
     """One iteration: ``0.15 + 0.85 * sum(rank(u) / deg(u))`` over in-edges ``u -> v``.
 
     Only nodes that receive a contribution from a ranked source get a row (an inner
-    join: there is no vertex table).
+    join: there is no vertex table). Evaluate it under :func:`fixed_partitions`.
     """
-    share = (ranks.join(table.nodes, ranks["node"] == table.nodes["src"])
-             .select("src", F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
-                     (F.col("rank") / F.col("deg")).alias("share")))
-    contribs = (table.links.join(share, ["src", "salt"])
-                .select("dst", (F.col("share") * F.col("mult")).alias("contrib")))
+    contrib = (F.col("rank") * F.col("weight")).alias("contrib")
+    ranks = ranks.withColumnRenamed("node", "src")
+    hub_ranks = ranks.join(F.broadcast(table.hubs.select("src")), "src")
+    contribs = (table.links.join(ranks, "src").select("dst", contrib)
+                .unionByName(table.hub_links.join(F.broadcast(hub_ranks), "src").select("dst", contrib)))
     return (contribs.groupBy("dst").agg(F.sum("contrib").alias("total"))
             .select(F.col("dst").alias("node"),
                     (F.lit(TELEPORT) + F.lit(DAMPING) * F.col("total")).alias("rank")))

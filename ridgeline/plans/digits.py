@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.convnet import LAYOUT
 from ridgeline.functions.linear import N_CLASSES, N_FEATURES
 from ridgeline.operators import scoring
-from ridgeline.session import scratch_path
+from ridgeline.session import checkpoint, scratch_path
 from ridgeline.sources import sinks
 from ridgeline.sources.digits import check_images, compact_pixels, snapshot_arrays, snapshot_groups, vectors
 from ridgeline.sources.tables import read_table
@@ -181,14 +181,16 @@ def duplicate_images_across_splits(spark: SparkSession, data_dir: str) -> DataFr
     """Test images whose pixels equal a training image's, with those training ids.
 
     Training copies are first grouped by pixel content, so every test image joins at most
-    one group row: many copies of one image never multiply into pairs.
+    one group row: many copies of one image never multiply into pairs. The groups are written
+    first; the join then reads two plain shuffles, and adaptive execution can split the
+    partition of an image that the test split repeats very often.
     """
     valid = images(spark, data_dir).valid
     h = F.xxhash64("pixels").alias("h")
-    train = (valid.where(F.col("split") == "train")
-             .groupBy(h, "pixels")
-             .agg(F.sort_array(F.collect_list("image_id")).alias("train_ids"),
-                  F.min("label").alias("lo"), F.max("label").alias("hi")))
+    train = checkpoint(valid.where(F.col("split") == "train")
+                       .groupBy(h, "pixels")
+                       .agg(F.sort_array(F.collect_list("image_id")).alias("train_ids"),
+                            F.min("label").alias("lo"), F.max("label").alias("hi")), "training_images")
     test = valid.where(F.col("split") == "test").select(
         F.col("image_id").alias("test_id"), "label", "pixels", h)
     return (test.join(train, ["h", "pixels"])

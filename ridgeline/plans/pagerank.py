@@ -96,10 +96,15 @@ class RankResult:
         return out
 
 
+def _saved(ranks: DataFrame, path: str) -> DataFrame:
+    sinks.write_part_files(ranks.select("node", "rank"), path)
+    return ranks.sparkSession.read.parquet(path)
+
+
 def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None = None,
                cache: bool = True, state_dir: str | None = None,
                stop_after: int | None = None, tolerance: float | None = None,
-               keep_history: bool = False, write_every: int = 5) -> RankResult:
+               keep_history: bool = False, write_every: int = 5, output: str | None = None) -> RankResult:
     """Rank the nodes of an edge table ``(src, dst)``.
 
     ``num_partitions`` sets the one partitioning shared by links and ranks (the
@@ -116,7 +121,8 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
     Without ``state_dir``, ranks are kept in executor storage between iterations and
     written to the shared checkpoint folder every ``write_every`` iterations and at the
     end, so losing an executor costs at most that many iterations of recomputation
-    (runs with ``tolerance`` or ``keep_history`` write every iteration).
+    (runs with ``tolerance`` or ``keep_history`` write every iteration). ``output`` saves the
+    final ranks there as unordered part files.
     """
     spark = edges.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
@@ -135,6 +141,8 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
             spark.createDataFrame([(i,)], "iteration INT").write.mode("append").parquet(
                 f"{state_dir}/progress")
             out = spark.read.parquet(path)
+        elif output and i == iterations:
+            out = _saved(ranks, output)
         elif i % every == 0:
             out = checkpoint(ranks, "ranks")
         else:
@@ -157,9 +165,7 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
         if done is not None:
             start = done
             ranks = spark.read.parquet(f"{state_dir}/ranks/iteration={done}")
-    if ranks is None:
-        ranks = materialize(0, graph.initial_ranks(table))
-    elif keep_history:
+    if ranks is not None and keep_history:
         for i in range(start + 1):
             history.append(spark.read.parquet(f"{state_dir}/ranks/iteration={i}"))
 
@@ -169,8 +175,13 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
         def until(i: int, previous: DataFrame, current: DataFrame) -> bool:
             moved, delta = graph.rank_change(previous, current)
             return moved == 0 and delta <= tolerance
-    last, ranks = graph.iterate_ranks(table, ranks, start, stop, materialize, until)
-    if ranks.is_cached:
+    with graph.fixed_partitions(spark, parts):
+        if ranks is None:
+            ranks = materialize(0, graph.initial_ranks(table))
+        last, ranks = graph.iterate_ranks(table, ranks, start, stop, materialize, until)
+    if output and (state_dir or last != iterations):
+        ranks = _saved(ranks, output)
+    elif ranks.is_cached:
         ranks = checkpoint(ranks, "ranks")
     for df in cached:
         df.unpersist()
@@ -197,26 +208,19 @@ def wiki_edges(spark: SparkSession, data_dir: str, namespace_rule: str = "docume
                                    namespace_rule, on_malformed), quarantine)
 
 
-def _saved(spark: SparkSession, ranks: DataFrame, name: str, output: str | None) -> DataFrame:
-    path = output or scratch_path(spark, name)
-    sinks.write_part_files(ranks.select("node", "rank"), path)
-    return spark.read.parquet(path)
-
-
 def pagerank_web_graph(spark: SparkSession, data_dir: str, iterations: int = 5,
                        output: str | None = None) -> DataFrame:
     """Five iterations over the web-graph files; ranks saved as unordered part files at
     ``output``, malformed lines at ``<output>_quarantine``."""
     out = output or scratch_path(spark, "pagerank_web_graph")
-    result = rank_pages(web_edges(spark, data_dir, quarantine=f"{out}_quarantine"), iterations)
-    return _saved(spark, result.ranks, "pagerank_web_graph", out)
+    return rank_pages(web_edges(spark, data_dir, quarantine=f"{out}_quarantine"), iterations, output=out).ranks
 
 
 def pagerank_partitioned(spark: SparkSession, data_dir: str, iterations: int = 5,
                          num_partitions: int = 96, output: str | None = None) -> DataFrame:
     """Same ranks, with links and ranks sharing one partitioning of ``num_partitions``."""
-    result = rank_pages(web_edges(spark, data_dir), iterations, num_partitions=num_partitions)
-    return _saved(spark, result.ranks, "pagerank_partitioned", output)
+    return rank_pages(web_edges(spark, data_dir), iterations, num_partitions=num_partitions,
+                      output=output or scratch_path(spark, "pagerank_partitioned")).ranks
 
 
 def pagerank_cached(spark: SparkSession, data_dir: str, iterations: int = 5,
@@ -227,9 +231,8 @@ def pagerank_cached(spark: SparkSession, data_dir: str, iterations: int = 5,
     the checkpointed ranks of the last iteration are on shared storage, so the ranks
     come out identical.
     """
-    result = rank_pages(web_edges(spark, data_dir), iterations, num_partitions=num_partitions,
-                        cache=True)
-    return _saved(spark, result.ranks, "pagerank_cached", output)
+    return rank_pages(web_edges(spark, data_dir), iterations, num_partitions=num_partitions, cache=True,
+                      output=output or scratch_path(spark, "pagerank_cached")).ranks
 
 
 def pagerank_resume(spark: SparkSession, data_dir: str, iterations: int = 5,
@@ -244,8 +247,7 @@ def pagerank_resume(spark: SparkSession, data_dir: str, iterations: int = 5,
     edges = web_edges(spark, data_dir)
     if stop_after is not None:
         rank_pages(edges, iterations, state_dir=state, stop_after=stop_after)
-    result = rank_pages(edges, iterations, state_dir=state)
-    return _saved(spark, result.ranks, "pagerank_resume", output or f"{state}/final")
+    return rank_pages(edges, iterations, state_dir=state, output=output or f"{state}/final").ranks
 
 
 def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e-6,
@@ -271,8 +273,7 @@ def pagerank_wiki_links(spark: SparkSession, data_dir: str, iterations: int = 5,
     """Lower-cased wiki graph, article and category destinations only. Malformed lines go to
     ``<output>_quarantine``."""
     out = output or scratch_path(spark, "pagerank_wiki_links")
-    result = rank_pages(wiki_edges(spark, data_dir, quarantine=f"{out}_quarantine"), iterations)
-    return _saved(spark, result.ranks, "pagerank_wiki_links", out)
+    return rank_pages(wiki_edges(spark, data_dir, quarantine=f"{out}_quarantine"), iterations, output=out).ranks
 
 
 def pagerank_wiki_links_as_coded(spark: SparkSession, data_dir: str, iterations: int = 5,
@@ -280,8 +281,7 @@ def pagerank_wiki_links_as_coded(spark: SparkSession, data_dir: str, iterations:
     """Wiki graph with the as-coded line filter (second character ':' dropped). Malformed lines
     go to ``<output>_quarantine``."""
     out = output or scratch_path(spark, "pagerank_wiki_links_as_coded")
-    result = rank_pages(wiki_edges(spark, data_dir, "as_coded", quarantine=f"{out}_quarantine"), iterations)
-    return _saved(spark, result.ranks, "pagerank_wiki_links_as_coded", out)
+    return rank_pages(wiki_edges(spark, data_dir, "as_coded", quarantine=f"{out}_quarantine"), iterations, output=out).ranks
 
 
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:

@@ -8,6 +8,8 @@ such as iteration checkpoints, resumable training saves and streaming sinks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,17 +79,21 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it has fewer partitions than that.
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Run a block under other session settings and restore the former ones after it.
 
-    For CPU-heavy row work (regex parsing, model arithmetic) on inputs stored as a few
-    large files; inputs that already have enough partitions are left alone, so at scale
-    this adds no shuffle. Streaming inputs are returned unchanged (each micro-batch is
-    planned by the stream).
+    Only queries that run inside the block are affected, so results must be written or
+    cached before it ends.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, str(value).lower() if isinstance(value, bool) else str(value))
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
