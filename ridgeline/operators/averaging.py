@@ -19,16 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions import linear as LIN
+from ridgeline.session import checkpoint
 
 
 def by_worker(batches: DataFrame, examples: DataFrame, workers: int, local_steps: int) -> DataFrame:
     """``round, step, shard, label, pixels`` of layout rows, one cached partition per worker.
 
     Rows are in order of their round, so a job that filters on one round skips the cached
-    blocks of all others.
+    blocks of all others. They are written first: that keeps the plan of every round short.
     """
-    return (batches.join(examples.select("image_id", "label", "pixels"), "image_id")
-            .select(F.floor(F.col("step") / local_steps).alias("round"), "step", "shard", "label", "pixels")
+    rows = (batches.join(examples.select("image_id", "label", "pixels"), "image_id")
+            .select(F.floor(F.col("step") / local_steps).alias("round"), "step", "shard", "label", "pixels"))
+    return (checkpoint(rows, "worker_rows")
             .repartitionByRange(workers, "shard").sortWithinPartitions("round", "step")
             .persist(StorageLevel.MEMORY_AND_DISK))
 

@@ -36,25 +36,19 @@ def test_filters_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(line), Not(EqualTo(line,))" in text
 
 
-def test_rank_step_reads_links_without_a_shuffle(spark):
+def test_a_hot_source_is_split_over_tasks(spark):
     from ridgeline.operators import graph
-    edges = spark.createDataFrame([(f"n{i % 50}", f"n{(i * 7) % 50}") for i in range(400)], "src STRING, dst STRING")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        table = graph.prepare_links(edges, 4)
-        step = graph.rank_step(table, graph.initial_ranks(table))
-        step.collect()
-        lines = plan_text(step).splitlines()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-    join = next(i for i, line in enumerate(lines) if "SortMergeJoin [src#" in line and "salt#" in line)
-    cached = next(i for i in range(join, len(lines)) if "InMemoryRelation" in lines[i])
-    links_side = lines[join:cached]
-    assert any("InMemoryTableScan" in line for line in links_side)
-    assert not any("Exchange" in line for line in links_side)
-    table.release()
+    from ridgeline.session import settings
+    rows = [(i, "hub" if i % 10 else f"n{i}", f"d{i % 97}") for i in range(40_000)]
+    edges = spark.createDataFrame(rows, "line_id BIGINT, src STRING, dst STRING").repartition(8)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
+                          "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 20_000,
+                          "spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000}):
+        shares = graph.rank_contributions(edges)
+        got = shares.collect()
+        assert "skew=true" in plan_text(shares)
+    assert len(got) == 40_000
+    assert {r.contrib for r in got if r.src == "hub"} == {1 / 36_000}
 
 
 def test_text_files_get_exact_line_numbers(spark, tmp_dir):
