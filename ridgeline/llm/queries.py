@@ -87,7 +87,7 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     profiled = checkpoint(docs.select("doc_id", "source", "lang", F.xxhash64("text").alias("content"), text_profile("text").alias("p"))
                           .select("doc_id", "source", "lang", "content", "p.*"), "text_profiles")
     targets = tempered_targets(profiled, ["source", "lang", "topic"])
-    return draw(profiled, targets, sampling_probabilities(profiled, targets), [F.col("content")]).drop("content")
+    return draw(profiled, targets, sampling_probabilities(profiled, targets), F.col("doc_id"), F.col("content")).drop("content")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Token weights are raked by iterative proportional fitting: in turn for each grou
 language, topic), the sampling probabilities of its groups are scaled until the expected
 tokens match the target shares. A probability never exceeds 1, so a group that is too small
 for its target is taken whole and the others fill up. Documents are then drawn one by one
-with the probability of their cell, from a hash of their content, so a repeated run draws
-the same ones.
+with the probability of their cell, from a hash of their id and content, so a repeated run
+draws the same ones and copies of a text are drawn independently.
 """
 
 from __future__ import annotations
@@ -124,17 +124,22 @@ def sampling_probabilities(profiled: DataFrame, targets: Targets, tokens: str =
     return profiled.sparkSession.createDataFrame([(r.cell, float(fitted[r.cell])) for r in sums], "cell int, probability double")
 
 
-def draw(profiled: DataFrame, targets: Targets, probabilities: DataFrame, key: list[Column], seed: int = 0) -> DataFrame:
-    """The rows drawn, with their ``probability``. ``key`` identifies a document; rows with equal
-    keys share one fate."""
+def draw(profiled: DataFrame, targets: Targets, probabilities: DataFrame, doc_id: Column, content: Column, seed: int = 0) -> DataFrame:
+    """The rows drawn, with their ``probability``.
+
+    Rows equal in both ``doc_id`` and ``content`` are one document and share one fate. Rows
+    without an id are told apart by their place in the input, so their draw repeats only
+    while the input is read in the same parts.
+    """
     number, _ = _cell(targets)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
-    return (profiled.withColumn("cell", number).join(F.broadcast(probabilities), "cell").drop("cell")
-            .where(uniform < F.col("probability")))
+    place = F.when(doc_id.isNull(), F.monotonically_increasing_id())
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, place, content), 11) / float(1 << 53)
+    return (profiled.withColumn("cell", number).withColumn("uniform", uniform).join(F.broadcast(probabilities), "cell")
+            .where("uniform < probability").drop("cell", "uniform"))
 
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", lang: str = "lang", keep: float = 0.5,
-                  power: float = 0.7, seed: int = 0) -> DataFrame:
+                  power: float = 0.7, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
     """Draw documents towards tempered shares of source, language and topic.
 
     Returns the drawn rows with all their columns plus ``sampling_probability``. Null sources
@@ -147,5 +152,6 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", l
     counts = profiled.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n_tokens"))
     counts = checkpoint(counts, "mix_cells")
     targets = tempered_targets(counts, ["source", "lang", "topic"], power=power)
-    drawn = draw(profiled, targets, sampling_probabilities(counts, targets, keep=keep), [F.col("row").getField(text)], seed)
+    drawn = draw(profiled, targets, sampling_probabilities(counts, targets, keep=keep),
+                 F.col("row").getField(doc_id), F.col("row").getField(text), seed)
     return drawn.select("row.*", F.col("probability").alias("sampling_probability"))

@@ -41,5 +41,15 @@ def test_sample_follows_targets_and_is_repeatable(spark):
     assert abs(share - want["hot"]) < 0.03 and share < sizes["hot"] / 20_000 - 0.05
 
 
+def test_copies_are_drawn_one_by_one(spark):
+    docs = table(spark, 12_000).withColumn("text", F.when(F.col("doc_id") % 3 == 1, "one text that a third of all rows hold")
+                                            .otherwise(F.col("text")))
+    copies = docs.where("text like 'one text%'")
+    for ids in (F.col("doc_id"), F.lit(None).cast("bigint")):
+        drawn = mix_documents(docs.withColumn("doc_id", ids), keep=0.4).where("text like 'one text%'")
+        expected = drawn.agg(F.avg("sampling_probability")).first()[0]
+        assert expected and abs(drawn.count() / copies.count() - expected) < 0.05
+
+
 def test_empty_table(spark):
     assert mix_documents(table(spark, 10).limit(0)).count() == 0
