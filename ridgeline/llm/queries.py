@@ -17,7 +17,7 @@ from ridgeline.llm.quality_net import score_quality
 from ridgeline.llm.quality_votes import text_counts, with_quality
 from ridgeline.llm.repeated_text import remove_repeated_text
 from ridgeline.llm.secret_scan import KINDS, scan_secrets
-from ridgeline.llm.source_mix import draw, sampling_probabilities, tempered_targets, text_profile
+from ridgeline.llm.source_mix import draw, sampling_probabilities, text_profile
 from ridgeline.llm.toxicity import fit_toxicity, toxicity_score
 from ridgeline.llm.url_filter import judge_urls
 from ridgeline.session import checkpoint
@@ -86,8 +86,8 @@ def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     profiled = checkpoint(docs.select("doc_id", "source", "lang", F.xxhash64("text").alias("content"), text_profile("text").alias("p"))
                           .select("doc_id", "source", "lang", "content", "p.*"), "text_profiles")
-    targets = tempered_targets(profiled, ["source", "lang", "topic"])
-    return draw(profiled, targets, sampling_probabilities(profiled, targets), F.col("doc_id"), F.col("content")).drop("content")
+    columns = ["source", "lang", "topic"]
+    return draw(profiled, columns, sampling_probabilities(profiled, columns), F.col("doc_id"), F.col("content")).drop("content")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

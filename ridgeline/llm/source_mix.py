@@ -2,17 +2,15 @@
 
 Token weights are raked by iterative proportional fitting: in turn for each grouping (source,
 language, topic), the sampling probabilities of its groups are scaled until the expected
-tokens match the target shares. A probability never exceeds 1, so a group that is too small
-for its target is taken whole and the others fill up. Documents are then drawn one by one
+tokens match the targets. A probability never exceeds 1, so a group that is too small for its
+target is taken whole and the others fill up. Every value has a target of its own; totals and
+probabilities are kept in tables, so a grouping can have any number of values. Documents are then drawn one by one
 with the probability of their cell, from a hash of their id and content, so a repeated run
 draws the same ones and copies of a text are drawn independently.
 """
 
 from __future__ import annotations
 
-import itertools
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from ridgeline.llm.textarrays import of_text, text_blocks, words_of
 from ridgeline.session import checkpoint
 
-Targets = dict[str, dict[str, float]]
+BROADCAST_ROWS = 500_000      # larger tables of groups or cells are joined by shuffling both sides
 
 
 def _profile(topics: int):
@@ -46,96 +44,84 @@ def text_profile(text: Column | str, topics: int = 8) -> Column:
     return F.arrow_udf(_profile(topics), "n_tokens bigint, topic int").asNondeterministic()(text)
 
 
-def tempered_shares(totals: dict[str, float], power: float = 0.7) -> dict[str, float]:
-    """Target shares between the natural ones (``power`` 1) and equal ones (``power`` 0)."""
-    raised = {k: v ** power for k, v in totals.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
+def tempered_tokens(sizes: DataFrame, total: float, power: float = 0.7) -> DataFrame:
+    """``sizes`` (a row per group, with its tokens ``n``) plus ``wanted``, the tokens to draw of
+    each group: ``total`` in all, in proportion to ``n ** power``, and no more than a group has."""
+    raised = F.pow("n", F.lit(power))
+    scale = total / (sizes.agg(F.sum(raised)).first()[0] or 1)
+    while True:
+        whole = raised * scale >= F.col("n")
+        taken, rest = sizes.agg(F.sum(F.when(whole, F.col("n"))), F.sum(F.when(~whole, raised))).first()
+        larger = (total - (taken or 0)) / rest if rest else scale
+        if larger <= scale * (1 + 1e-9):
+            return sizes.withColumn("wanted", F.least(raised * scale, "n"))
+        scale = larger
 
 
-def tempered_targets(profiled: DataFrame, columns: list[str], tokens: str = "n_tokens", power: float = 0.7,
-                     largest: int = 50) -> Targets:
-    """Tempered targets for each column. The ``largest`` groups by tokens get a target of their
-    own and all smaller ones share one, under the key ``None``."""
-    targets: Targets = {}
-    for column in columns:
-        sums = (profiled.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("k"))
-                .agg(F.sum(tokens).alias("n")))
-        top = {r.k: float(r.n or 0) for r in sums.orderBy(F.desc("n"), "k").limit(largest).collect()}
-        rest = float(profiled.agg(F.sum(tokens)).first()[0] or 0) - sum(top.values())
-        targets[column] = tempered_shares(top | ({None: rest} if rest > 0 else {}), power)
-    return targets
+def _join_groups(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """``left`` with the other columns of ``right``, which has one row for each value of ``columns``, null included."""
+    named = right.select(*[F.col(c).alias(f"_{c}") if c in columns else F.col(c) for c in right.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    return left.join(named, same).drop(*[f"_{c}" for c in columns])
 
 
-@dataclass
-class Rake:
-    probabilities: np.ndarray       # by cell
-    shares: list[np.ndarray]        # expected token share of each group, by grouping
+def _small(table: DataFrame) -> bool:
+    return table.count() <= BROADCAST_ROWS
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], keep: float, rounds: int = 500) -> Rake:
-    """Sampling probabilities for an array of token counts with one axis per grouping.
+def rake(cells: DataFrame, columns: list[str], keep: float, small: list[bool], tolerance: float = 1e-5,
+         rounds: int = 500) -> DataFrame:
+    """``cells`` plus ``probability``, raked until a round moves less than ``tolerance`` of the sample.
 
-    The expected sample holds ``keep`` of all tokens. Groups without tokens are left out of
-    the targets.
+    ``cells`` has the tokens ``n`` of every combination of ``columns``, and in ``wanted_<column>``
+    the tokens to draw of its group. Groups without tokens are not scaled. ``small`` tells which
+    groupings have few enough groups to broadcast their factors.
     """
-    tokens = np.asarray(tokens, np.float64)
-    p = np.full(tokens.shape, keep)
-    total = keep * tokens.sum()
-    axes = range(tokens.ndim)
+    now = cells.withColumn("probability", F.lit(float(keep)))
     for _ in range(rounds):
-        before = p
-        for axis, target in zip(axes, targets):
-            others = tuple(a for a in axes if a != axis)
-            now, there = (p * tokens).sum(others), tokens.sum(others) > 0
-            wanted = np.where(there, target, 0)
-            wanted = total * wanted / max(wanted.sum(), 1e-300)
-            factor = np.divide(wanted, now, out=np.ones_like(now), where=now > 0)
-            p = np.minimum(1, p * factor.reshape([-1 if a == axis else 1 for a in axes]))
-        if np.abs(p - before).max() < 1e-9:
+        now = now.withColumn("before", F.col("probability"))
+        for column, broadcast in zip(columns, small):
+            drawn = F.sum(F.col("probability") * F.col("n"))
+            factors = now.groupBy(column).agg(F.when(drawn > 0, F.max(f"wanted_{column}") / drawn).otherwise(1.0).alias("factor"))
+            now = (_join_groups(now, F.broadcast(factors) if broadcast else factors, [column])
+                   .withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("factor"))).drop("factor"))
+        now = checkpoint(now, "raked_cells")
+        moved, drawn = now.agg(F.sum(F.abs(F.col("probability") - F.col("before")) * F.col("n")),
+                               F.sum(F.col("probability") * F.col("n"))).first()
+        now = now.drop("before")
+        if (moved or 0) <= tolerance * (drawn or 0):
             break
-    kept = p * tokens
-    return Rake(p, [kept.sum(tuple(a for a in axes if a != axis)) / max(kept.sum(), 1e-300) for axis in axes])
-
-
-def _cell(targets: Targets) -> tuple[Column, list[list]]:
-    """The number of a row's cell, and the groups of each grouping; the last group takes every
-    value without a target of its own, null included."""
-    groups = [[k for k in shares if k is not None] + [None] for shares in targets.values()]
-    number = F.lit(0)
-    for column, named in zip(targets, groups):
-        value, index = F.col(column).cast("string"), F.lit(len(named) - 1)
-        if len(named) > 1:
-            pairs = F.create_map(*itertools.chain(*((F.lit(k), F.lit(i)) for i, k in enumerate(named[:-1]))))
-            index = F.coalesce(F.try_element_at(pairs, value), index)
-        number = number * len(named) + index
-    return number, groups
-
-
-def sampling_probabilities(profiled: DataFrame, targets: Targets, tokens: str = "n_tokens", keep: float = 0.5) -> DataFrame:
-    """``cell, probability``, fitted on the tokens of every row; cells are as many as the
-    product of the numbers of targets, not of values in the data."""
-    number, groups = _cell(targets)
-    sums = profiled.groupBy(number.alias("cell")).agg(F.sum(tokens).alias("n")).collect()
-    table = np.zeros(int(np.prod([len(g) for g in groups])))
-    for row in sums:
-        table[row.cell] = row.n or 0
-    shares = [np.array([targets[c].get(k, 0.0) for k in named]) for c, named in zip(targets, groups)]
-    fitted = rake(table.reshape([len(g) for g in groups]), shares, keep).probabilities.reshape(-1)
-    return profiled.sparkSession.createDataFrame([(r.cell, float(fitted[r.cell])) for r in sums], "cell int, probability double")
-
-
-def draw(profiled: DataFrame, targets: Targets, probabilities: DataFrame, doc_id: Column, content: Column, seed: int = 0) -> DataFrame:
+    return now
+
+
+def sampling_probabilities(profiled: DataFrame, columns: list[str], tokens: str = "n_tokens", keep: float = 0.5,
+                           power: float = 0.7) -> DataFrame:
+    """``columns, probability``: a row for every combination of values, fitted on the tokens of every
+    row so that the sample holds ``keep`` of all tokens, with tempered shares of each column's values."""
+    cells = checkpoint(profiled.groupBy(*columns).agg(F.coalesce(F.sum(tokens), F.lit(0)).cast("double").alias("n")), "mix_cells")
+    total = keep * (cells.agg(F.sum("n")).first()[0] or 0)
+    aimed, small = cells, []
+    for column in columns:
+        sizes = checkpoint(cells.groupBy(column).agg(F.sum("n").alias("n")), "mix_groups")
+        small.append(_small(sizes))
+        wanted = tempered_tokens(sizes, total, power).select(column, F.col("wanted").alias(f"wanted_{column}"))
+        aimed = _join_groups(aimed, F.broadcast(wanted) if small[-1] else wanted, [column])
+    return rake(checkpoint(aimed, "mix_targets"), columns, keep, small).select(*columns, "probability")
+
+
+def draw(profiled: DataFrame, columns: list[str], probabilities: DataFrame, doc_id: Column, content: Column, seed: int = 0) -> DataFrame:
     """The rows drawn, with their ``probability``.
 
     Rows equal in both ``doc_id`` and ``content`` are one document and share one fate. Rows
     without an id are told apart by their place in the input, so their draw repeats only
     while the input is read in the same parts.
     """
-    number, _ = _cell(targets)
     place = F.when(doc_id.isNull(), F.monotonically_increasing_id())
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, place, content), 11) / float(1 << 53)
-    return (profiled.withColumn("cell", number).withColumn("uniform", uniform).join(F.broadcast(probabilities), "cell")
-            .where("uniform < probability").drop("cell", "uniform"))
+    if _small(probabilities):
+        probabilities = F.broadcast(probabilities)
+    return (_join_groups(profiled.withColumn("uniform", uniform), probabilities, columns)
+            .where("uniform < probability").drop("uniform"))
 
 
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", lang: str = "lang", keep: float = 0.5,
@@ -143,15 +129,13 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", l
     """Draw documents towards tempered shares of source, language and topic.
 
     Returns the drawn rows with all their columns plus ``sampling_probability``. Null sources
-    and languages form a group with the small ones. Texts without words carry no weight and
+    and languages are groups like any other. Texts without words carry no weight and
     are drawn like the others of their cell. An empty table stays empty.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     profiled = (docs.select(row, text_profile(F.col(f"`{text}`")).alias("p"))
                 .select("row", "p.*", F.col("row").getField(source).alias("source"), F.col("row").getField(lang).alias("lang")))
-    counts = profiled.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("n_tokens"))
-    counts = checkpoint(counts, "mix_cells")
-    targets = tempered_targets(counts, ["source", "lang", "topic"], power=power)
-    drawn = draw(profiled, targets, sampling_probabilities(counts, targets, keep=keep),
+    columns = ["source", "lang", "topic"]
+    drawn = draw(profiled, columns, sampling_probabilities(profiled, columns, keep=keep, power=power),
                  F.col("row").getField(doc_id), F.col("row").getField(text), seed)
     return drawn.select("row.*", F.col("probability").alias("sampling_probability"))
