@@ -121,6 +121,17 @@ def _set_id(sorted_set: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def _set_ids(k: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            for block in text_blocks(texts):
+                sets, _ = distinct_sets(*shingle_hashes(words_of(block), k))
+                yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
+                                                  texts.slice(block.first, block.n)], ["set_id", "text"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k: int = 5,
                     percent: int = 80, block_shingles: int = 500_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
@@ -184,12 +195,22 @@ def _candidate_groups(found: DataFrame, percent: int, block_shingles: int) -> Da
 
 
 def _verified_links(docs: DataFrame, members: DataFrame, k: int, percent: int) -> DataFrame:
-    """Links that connect every component, from whole sets compared block by block."""
+    """Links that connect every component, from whole sets compared block by block.
+
+    Texts are fetched by document id; those that only rows without an id hold, by ``set_id``.
+    """
+    unnamed = members.where("doc_id is null")
+    some_unnamed = not unnamed.isEmpty()
     if members.count() <= 1_000_000:         # 32 bytes a row: at most 32 MB; else Spark shuffles both sides
         members = F.broadcast(members)
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     pairs = F.expr("transform(sequence(0, blocks - 1), o -> struct(least(o, block) as i, greatest(o, block) as j))")
-    texts = (docs.join(members, "doc_id").withColumn("block", block)
+    fetched = docs.join(members, "doc_id").select("set_id", "text", "grp", "blocks")
+    if some_unnamed:
+        held = docs.where("doc_id is null").select("text").mapInArrow(_set_ids(k), "set_id bigint, text string")
+        one_each = held.join(unnamed, "set_id").groupBy("set_id", "grp", "blocks").agg(F.first("text").alias("text"))
+        fetched = fetched.unionByName(one_each)
+    texts = (fetched.withColumn("block", block)
              .select("set_id", "text", "grp", "block", F.explode(pairs).alias("p"))
              .select("set_id", "text", "grp", "block", "p.i", "p.j"))
 
