@@ -91,8 +91,8 @@ def secret_spans(text: Column | str, ratios: np.ndarray, threshold: float = 12.0
 
     ``kind`` numbers ``KINDS``; positions count characters, ``end`` exclusive. Strings of 16 or
     more characters outside known secrets count as random when they hold at least eight
-    different characters, a digit among them, and their log-likelihood ratio reaches
-    ``threshold``. Null and empty texts have none.
+    different characters and their log-likelihood ratio reaches ``threshold``, with digits or
+    without. Null and empty texts have none.
     """
     def find(texts: pa.Array) -> pa.Array:
         out = []
@@ -102,7 +102,7 @@ def secret_spans(text: Column | str, ratios: np.ndarray, threshold: float = 12.0
             taken = list(spans)
             for m in CANDIDATE.finditer(value):
                 word = m[0]
-                if len(set(word)) < 8 or word.isalpha() or not any(c.isdigit() for c in word):
+                if len(set(word)) < 8:
                     continue
                 codes = SYMBOL[np.frombuffer(word.encode(), np.uint8)]
                 if ratios[codes[:-1], codes[1:]].sum() >= threshold and not any(s < m.end() and m.start() < e for s, _, e in taken):

@@ -47,5 +47,18 @@ def test_random_strings_are_added_and_words_are_not(spark):
     assert found[None] == found[2000] == found[2001] == found[2002] == []
 
 
+def test_secrets_of_letters_only_are_found(spark):
+    rng = random.Random(2)
+    letters = lambda n: "".join(rng.choices(string.ascii_letters, k=n))
+    every_letter = "jackdaws love my big sphinx of quartz up in kyiv egypt hungary norway round xylophone zebra texas cup"
+    words = ["internationalization", "counterrevolutionaries", "incomprehensibilities", "state-of-the-art-machine",
+             *every_letter.split(), *every_letter.title().split()]
+    rows = [(i, " ".join(rng.choices(words, k=60)) + f" token={letters(30)} key") for i in range(300)]
+    rows += [(1000 + i, f"some words, {letters(20)} then more words") for i in range(30)]
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in scan_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(found[i] == plain(rows[i][1]) for i in range(300))
+    assert sum(found[1000 + i] == [(12, 3, 32)] for i in range(30)) >= 28
+
+
 def test_empty_table(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
