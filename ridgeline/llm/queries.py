@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.benchmark_search import find_contaminated
+from ridgeline.llm.filter_audit import audit_text_filters
+from ridgeline.llm.language_model import score_texts
 from ridgeline.llm.line_runs import drop_repeated_lines
+from ridgeline.llm.merkle_manifest import folded_root, proof_text, row_digest, with_proofs
 from ridgeline.llm.ngram_join import near_duplicates
 from ridgeline.llm.quality_net import score_quality
 from ridgeline.llm.quality_votes import text_counts, with_quality
@@ -19,7 +22,7 @@ from ridgeline.llm.repeated_text import remove_repeated_text
 from ridgeline.llm.secret_scan import KINDS, scan_secrets
 from ridgeline.llm.source_mix import draw, sampling_probabilities, text_profile
 from ridgeline.llm.toxicity import fit_toxicity, toxicity_score
-from ridgeline.llm.url_filter import judge_urls
+from ridgeline.llm.url_filter import LOWER, UPPER, judge_urls
 from ridgeline.session import checkpoint
 from ridgeline.sources.tables import read_table
 
@@ -101,3 +104,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     scored = score_quality(docs, labels.where(~_held_out()))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the Merkle tree of its source and of the corpus, and whether its
+    proof still leads to the root. To show that it detects changes, a fifth of the documents are
+    checked with their text in lower case."""
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda text: row_digest("doc_id", "source", "lang", "n_chars", text)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select("doc_id", "source", leaf("text").alias("leaf"),
+                         F.when(changed, leaf(F.translate("text", UPPER, LOWER))).alias("seen"))
+    proofs = with_proofs(leaves, "source", "doc_id", "leaf").select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(proof_text("path").cast("binary"), 256).alias("proof_sha256"),
+        folded_root(F.coalesce("row.seen", "row.leaf"), "path").alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order of application, by source."""
+    return audit_text_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a language model of nine tenths of the corpus."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(read_table(spark, data_dir, "documents"), F.coalesce(~held_out, F.lit(True)))
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
