@@ -56,3 +56,17 @@ def running_max_before(df: DataFrame, group: str, order: str, value: str, out: s
     prior = per_chunk.select(group, "_chunk", F.max("_cmax").over(w_chunks).alias("_prior"))
     return (local.join(prior, [group, "_chunk"], "left")
             .select(*df.columns, F.greatest("_local", "_prior").alias(out)))
+
+
+def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, median``: the exact median of ``value`` (a number, never null) in each group, the
+    mean of the middle two for an even count.
+
+    All rows are numbered in order of group and value, and the middle ones are looked up by
+    number, so a group of any size stays spread over tasks.
+    """
+    rows = checkpoint(df.select(F.col(group), F.col(value), F.monotonically_increasing_id().alias("_tie")), "median_rows")
+    numbered = number_rows(rows, [group, value, "_tie"], "_pos", start=0)
+    middle = (numbered.groupBy(group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select(group, F.explode(F.array(F.col("_first") + F.expr("(_n - 1) div 2"), F.col("_first") + F.expr("_n div 2"))).alias("_pos")))
+    return numbered.select("_pos", value).join(middle, "_pos").groupBy(group).agg(F.avg(value).alias("median"))

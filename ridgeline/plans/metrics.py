@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators.metric_log import POINT, is_finite, merge_metrics, winning_points
-from ridgeline.session import scratch_path
+from ridgeline.operators.ordering import group_medians
+from ridgeline.session import checkpoint, scratch_path
 from ridgeline.sources.tables import read_table
 
 # --- reference SQL -------------------------------------------------------------------
@@ -81,6 +82,21 @@ FROM raw JOIN p USING (run_name)
 
 MERGE_TRAINING_METRICS_SQL = WINNING_POINTS_SQL
 
+TRAINING_SPEED_SQL = """
+WITH done AS (SELECT run_name, max(setting_id) OVER (PARTITION BY run_name) AS setting_id, step, logged_at
+              FROM training_metrics WHERE metric = 'loss'),
+s AS (SELECT run_name, setting_id, step, epoch_us(min(logged_at)) AS t FROM done GROUP BY ALL),
+pace AS (SELECT b.run_name, b.setting_id, median((b.t - a.t) / 1e6) AS pace
+         FROM s a JOIN s b ON a.run_name = b.run_name AND b.step = a.step + 1 GROUP BY ALL),
+mean AS (SELECT r.setting_id, model, mode, workers, batch_size, count(pace) AS runs, avg(pace) AS step_seconds
+         FROM run_settings r LEFT JOIN pace ON pace.setting_id = r.setting_id
+         GROUP BY r.setting_id, model, mode, workers, batch_size),
+speed AS (SELECT *, CASE WHEN step_seconds > 0 THEN workers * batch_size / step_seconds END AS images_per_second FROM mean)
+SELECT *, images_per_second / (SELECT o.images_per_second FROM speed o WHERE o.workers = 1 AND o.model = speed.model
+    AND o.mode = speed.mode AND o.batch_size = speed.batch_size ORDER BY o.setting_id LIMIT 1) AS speedup
+FROM speed
+"""
+
 
 # --- jobs ----------------------------------------------------------------------------
 
@@ -196,3 +212,34 @@ def metric_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("run_name", "raw_rows",
                     (F.col("raw_rows") - F.col("_distinct_rows")).alias("exact_repeats"),
                     "points", "relogged_points", "null_values", "nan_values"))
+
+
+def step_gaps(raw: DataFrame) -> DataFrame:
+    """``run_name, setting_id, gap``: seconds between the first loss rows of consecutive steps.
+
+    A gap is negative where a later step was logged first. Each step's time is sent to its own
+    number and the next, so steps meet in one aggregation, whatever a run's length.
+    """
+    done = raw.where(F.col("metric") == "loss").groupBy("run_name", "step").agg(
+        F.min("logged_at").alias("at"), F.max("setting_id").alias("setting_id"))
+    ends = done.select("run_name", "setting_id", F.explode(F.array(
+        F.struct("step", F.col("at").alias("end"), F.lit(None).cast("timestamp").alias("start")),
+        F.struct((F.col("step") + 1).alias("step"), F.lit(None).cast("timestamp").alias("end"), F.col("at").alias("start")))).alias("e"))
+    met = ends.groupBy("run_name", "e.step").agg(F.max("setting_id").alias("setting_id"), F.max("e.start").alias("start"), F.max("e.end").alias("end"))
+    return (met.where("start is not null and end is not null")
+            .select("run_name", "setting_id", ((F.unix_micros("end") - F.unix_micros("start")) / F.lit(1e6)).alias("gap")))
+
+
+def training_speed_by_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each configuration trains: the mean over its runs of the median time per step,
+    images per second, and the speed-up over the same configuration with one worker."""
+    gaps = checkpoint(step_gaps(read_table(spark, data_dir, "training_metrics")), "step_gaps")
+    runs = gaps.groupBy("run_name").agg(F.max("setting_id").alias("setting_id")).join(group_medians(gaps, "run_name", "gap"), "run_name")
+    paces = runs.groupBy("setting_id").agg(F.count("median").alias("runs"), F.avg("median").alias("step_seconds"))
+    settings = read_table(spark, data_dir, "run_settings").select("setting_id", "model", "mode", "workers", "batch_size")
+    rate = F.when(F.col("step_seconds") > 0, F.col("workers") * F.col("batch_size") / F.col("step_seconds"))
+    speed = (settings.join(paces, "setting_id", "left").withColumn("runs", F.coalesce("runs", F.lit(0)).cast("bigint"))
+             .withColumn("images_per_second", rate))
+    alone = speed.where("workers = 1").groupBy("model", "mode", "batch_size").agg(F.min_by("images_per_second", "setting_id").alias("alone"))
+    return speed.join(alone, ["model", "mode", "batch_size"], "left").select(
+        *settings.columns, "runs", "step_seconds", "images_per_second", (F.col("images_per_second") / F.col("alone")).alias("speedup"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators import graph
@@ -75,6 +75,12 @@ PAGERANK_RANK_HISTOGRAM_SQL = pagerank_sql(_WEB_EDGES_SQL, 5, final=(
 PAGERANK_TOP_PAGES_SQL = pagerank_sql(_WIKI_EDGES_SQL, 5, final=(
     "SELECT place::INT AS place, node, rank FROM (SELECT row_number() OVER "
     "(ORDER BY rank DESC, node ASC) AS place, node, rank FROM r5) WHERE place <= 100"))
+WIKI_CATEGORY_TOP_PAGES_SQL = pagerank_sql(_WIKI_EDGES_SQL, 5, final=(
+    "SELECT category, place::INT AS place, node, rank, members FROM ("
+    "SELECT m.dst AS category, m.src AS node, rank, members, "
+    "row_number() OVER (PARTITION BY m.dst ORDER BY round(rank, 6) DESC, m.src) AS place "
+    "FROM (SELECT DISTINCT src, dst FROM e WHERE starts_with(dst, 'category:')) m JOIN r5 ON r5.node = m.src "
+    "JOIN (SELECT dst, count(DISTINCT src) AS members FROM e GROUP BY dst) n ON n.dst = m.dst) WHERE place <= 10"))
 
 
 @dataclass
@@ -291,7 +297,6 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     ``k`` rows per partition, so no task sees more than its own partition; the final
     numbering runs over those ``k`` rows only.
     """
-    from pyspark.sql import Window
     top = ranks.orderBy(F.col("rank").desc(), F.col("node").asc()).limit(k)
     w = Window.orderBy(F.col("rank").desc(), F.col("node").asc())
     return top.select(F.row_number().over(w).cast("int").alias("place"), "node", "rank")
@@ -302,6 +307,27 @@ def pagerank_top_pages(spark: SparkSession, data_dir: str, k: int = 100) -> Data
     return top_ranked(rank_pages(wiki_edges(spark, data_dir), 5).ranks, k)
 
 
+def category_leaders(edges: DataFrame, ranks: DataFrame, k: int = 10, prefix: str = "category:") -> DataFrame:
+    """``category, place, node, rank, members``: the ``k`` highest-ranked members of each category.
+
+    A page is a member of every ``dst`` with the prefix that it links to. Ranks are compared to six
+    decimals, then by node. ``members`` counts all members, ranked or not; a category without a
+    ranked member has no row. Spark keeps only ``k`` rows per category and task before it
+    shuffles, so a category that holds most pages is as cheap as any other.
+    """
+    pairs = checkpoint(edges.where(F.col("dst").startswith(prefix)).select(F.col("dst").alias("category"), F.col("src").alias("node")).distinct(),
+                       "category_members")
+    best = Window.partitionBy("category").orderBy(F.round("rank", 6).desc(), "node")
+    top = pairs.join(ranks.select("node", "rank"), "node").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+    return top.join(pairs.groupBy("category").agg(F.count(F.lit(1)).alias("members")), "category").select("category", "place", "node", "rank", "members")
+
+
+def wiki_category_top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten highest-ranked member pages of every wiki category, with the category's size."""
+    edges = wiki_edges(spark, data_dir)
+    return category_leaders(edges, rank_pages(edges, 5).ranks, k)
+
+
 def pagerank_rank_histogram(spark: SparkSession, data_dir: str, per_decade: int = 4) -> DataFrame:
     """Web-graph ranks after five iterations in log-spaced buckets (``per_decade`` per
     power of ten): node count and rank mass per bucket, to compare runs and spot rank

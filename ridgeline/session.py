@@ -76,7 +76,7 @@ def checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)       # a known schema saves reading the files for it
 
 
 @contextmanager

@@ -15,6 +15,7 @@ CASES = [
     ("metric_log_quality", M.metric_log_quality, M.METRIC_LOG_QUALITY_SQL, ["run_name"]),
     ("merge_training_metrics", M.merge_training_metrics, M.MERGE_TRAINING_METRICS_SQL,
      ["run_name", "worker", "step", "metric"]),
+    ("training_speed_by_workers", M.training_speed_by_workers, M.TRAINING_SPEED_SQL, ["setting_id"]),
 ]
 
 
@@ -95,3 +96,14 @@ def test_numeric_looking_run_names_stay_text(spark, tmp_dir):
     merge_metrics(spark, spark.createDataFrame([("42", 1, 0, 1, 0, "loss", 3.0, t)], SCHEMA), table)
     got = sorted((r.run_name, r.step) for r in read_metrics_table(spark, table).collect())
     assert got == [("007", 0), ("42", 0), ("42", 1)]
+
+
+def test_gaps_use_each_step_once_and_may_be_negative(spark):
+    """Steps logged again, by another worker or out of order, against gaps counted by hand."""
+    import datetime
+    at = lambda seconds: datetime.datetime(2026, 3, 1) + datetime.timedelta(seconds=seconds)
+    rows = [("r", 1, w, step, 0, "loss", value, at(t)) for w, step, value, t in [
+        (0, 0, 1.0, 10), (1, 0, 1.0, 9), (0, 1, None, 12), (0, 1, 0.5, 900), (0, 2, float("nan"), 11.5), (0, 2, 1.0, 11.5),
+        (0, 4, 1.0, 20)]] + [("r", 1, 0, 3, 0, "accuracy", 0.5, at(13)), ("one", 2, 0, 7, 0, "loss", 1.0, at(1))]
+    gaps = M.step_gaps(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.run_name, r.setting_id, r.gap) for r in gaps) == [("r", 1, -0.5), ("r", 1, 3.0)]

@@ -1,9 +1,10 @@
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.operators.ordering import number_rows, running_max_before
+from ridgeline.operators.ordering import group_medians, number_rows, running_max_before
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -32,3 +33,14 @@ def test_running_max_equals_brute_force(spark, seed, chunk):
         assert got[(g, n)] == best.get(g)
         if v is not None:
             best[g] = v if best.get(g) is None else max(best[g], v)
+
+
+def test_group_medians_are_exact(spark):
+    rng = random.Random(4)
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randint(0, 9)}", rng.choice([-1.5, 0.25, 3.0, rng.random()])) for _ in range(999)]
+    rows += [("one", 2.0), ("two", 1.0), ("two", 4.0), (None, 7.0)]
+    got = {r.g: r["median"] for r in group_medians(spark.createDataFrame(rows, "g string, v double").repartition(5), "g", "v").collect()}
+    want = {}
+    for g, v in rows:
+        want.setdefault(g, []).append(v)
+    assert {g: statistics.median(v) for g, v in want.items() if g is not None} == {g: m for g, m in got.items() if g is not None}
