@@ -21,9 +21,20 @@ def write_part_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
         raise ValueError(f"unknown output format {fmt!r}")
 
 
+def in_one_partition(df: DataFrame, order_col: str = "pos", run_rows: int = 10_000) -> DataFrame:
+    """All rows in one partition, in order of their numbers ``order_col`` (unique, from 0 or 1).
+
+    Runs of ``run_rows`` consecutive rows are gathered and sorted side by side by many tasks;
+    the one task behind them only puts whole runs in order.
+    """
+    runs = df.groupBy(F.floor(F.col(order_col) / run_rows).alias("run")).agg(
+        F.sort_array(F.collect_list(F.struct(order_col, *[c for c in df.columns if c != order_col]))).alias("rows"))
+    return runs.repartition(1).sortWithinPartitions("run").select(F.inline("rows")).select(*df.columns)
+
+
 def write_ordered_text(df: DataFrame, path: str, order_col: str = "pos", text_col: str = "line") -> None:
     """Write the text column in ``order_col`` order as one file, which one task writes."""
-    df.orderBy(order_col).select(text_col).coalesce(1).write.mode("overwrite").text(path)
+    in_one_partition(df.select(order_col, text_col), order_col).select(text_col).write.mode("overwrite").text(path)
 
 
 def write_ordered_parts(df: DataFrame, path: str, part_col: str = "part", order_col: str = "pos",
@@ -68,3 +79,13 @@ def latest_progress(spark: SparkSession, path: str, column: str) -> int | None:
         return None
     row = df.agg(F.max(column)).first()
     return None if row is None or row[0] is None else int(row[0])
+
+
+def first_saved(spark: SparkSession, path: str, value: str) -> str:
+    """The text saved at ``path`` by the first call; that call saves its ``value``."""
+    saved = read_if_exists(spark, path, "value STRING")
+    row = None if saved is None else saved.first()
+    if row is None:
+        spark.createDataFrame([(value,)], "value STRING").coalesce(1).write.mode("overwrite").parquet(path)
+        return value
+    return row["value"]
