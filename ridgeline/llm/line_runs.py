@@ -1,15 +1,18 @@
 """Dropping lines that many documents repeat, with levelled sorted runs of line hashes.
 
 The index of lines is a set of runs: tables sorted by line hash with the number of
-documents that hold the line and the largest document id among them. A batch of documents
-adds one run; once a level holds ``fanout`` runs, they are merged into one run of the next
-level, so a line is rewritten once per level and a lookup reads few runs. Runs are Parquet
-tables in a shared folder: a lost executor loses nothing, and later batches go on from them.
+documents that hold the line and the largest document id among them. Each batch of documents is
+anti-joined with the runs so far: lines that none of them holds are the batch's own, and the
+others only add to the counts. Both become one new run. Once a level holds ``fanout`` runs, they
+are merged into one run of the next level, so a line is rewritten once per level and a lookup
+reads few runs. Runs are Parquet tables in a shared folder: a lost executor loses nothing, and
+later batches go on from them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -64,9 +67,15 @@ class LineRuns:
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch of :func:`line_keys` as a run. Batches hold different documents."""
-        run = (keys.distinct().groupBy(*KEY)
-               .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc")))
-        self._store(run, 0)
+        batch = checkpoint(keys.distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc")), "line_batch")
+        own = self.new_lines(batch).withColumn("own", F.lit(True))
+        known = batch.join(self.known(), KEY, "left_semi").withColumn("own", F.lit(False))
+        self._store(own.union(known), 0)
+
+    def known(self) -> DataFrame:
+        """``h1, h2`` of every line so far. Each is the own line of one run, so none repeats."""
+        runs = [run.where("own").select(*KEY) for level in self.levels for run in level]
+        return reduce(DataFrame.union, runs, self.spark.createDataFrame([], "h1 bigint, h2 bigint"))
 
     def _store(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -79,37 +88,35 @@ class LineRuns:
 
     @staticmethod
     def _merged(runs: list[DataFrame]) -> DataFrame:
-        every = runs[0]
-        for run in runs[1:]:
-            every = every.union(run)
-        return every.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        return reduce(DataFrame.union, runs).groupBy(*KEY).agg(
+            F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"), F.max("own").alias("own"))
 
     def lines(self) -> DataFrame:
         """``h1, h2, n_docs, last_doc`` over all batches so far."""
         runs = [run for level in self.levels for run in level]
         if not runs:
             return self.spark.createDataFrame([], "h1 bigint, h2 bigint, n_docs bigint, last_doc bigint")
-        return self._merged(runs) if len(runs) > 1 else runs[0]
+        return (self._merged(runs) if len(runs) > 1 else runs[0]).drop("own")
 
-    def new_lines(self, keys: DataFrame, min_docs: int = 1) -> DataFrame:
-        """The keys of a batch that fewer than ``min_docs`` indexed documents hold."""
-        return keys.join(self.lines().where(F.col("n_docs") >= min_docs), KEY, "left_anti")
+    def new_lines(self, keys: DataFrame) -> DataFrame:
+        """The rows of a batch whose lines no earlier batch holds."""
+        return keys.join(self.known(), KEY, "left_anti")
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = 20,
-                        min_docs: int = 3, batches: int = 3) -> DataFrame:
+                        min_docs: int = 3, batches: int = 4, fanout: int = 3) -> DataFrame:
     """All rows of ``docs`` with repeated lines removed from ``text``.
 
     A line whose key (see :func:`line_keys`) occurs in at least ``min_docs`` documents stays
     only in the document with the largest id that holds it. The table is indexed in
-    ``batches`` and each batch is then matched against the finished runs. Adds ``n_lines``
+    ``batches``, each matched with the runs before it, and then with the finished runs. Adds ``n_lines``
     (before dropping) and ``n_dropped``. A null or empty text is one empty line and becomes
     an empty text; short lines and rows without an id are left as they are.
     """
     spark = docs.sparkSession
     keys = checkpoint(line_keys(docs, doc_id, text, min_chars)
                       .withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches))), "line_keys")
-    runs = LineRuns(spark, fanout=batches)
+    runs = LineRuns(spark, fanout)
     for i in range(batches):
         runs.add(keys.where(F.col("batch") == i).drop("batch"))
     often = runs.lines().where(F.col("n_docs") >= min_docs)
