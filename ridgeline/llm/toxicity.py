@@ -55,11 +55,14 @@ class FactorizationMachine:
         return self.bias + np.bincount(text, self.linear[term], n) + ((sums ** 2).sum(0) - squares) / 2
 
 
-def fit_machine(bounds: np.ndarray, buckets: np.ndarray, labels: np.ndarray, n_terms: int = 1024, factors: int = 8,
-                epochs: int = 40, batch: int = 512, rate: float = 0.02, decay: float = 0.02, seed: int = 7) -> FactorizationMachine:
+def fit_machine(bounds: np.ndarray, buckets: np.ndarray, labels: np.ndarray, min_texts: int = 10, factors: int = 4, epochs: int = 5,
+                batch: int = 512, rate: float = 0.05, decay: float = 0.02, seed: int = 7) -> FactorizationMachine:
     """Fit on texts given by their distinct term buckets; text i has ``buckets[bounds[i]:bounds[i + 1]]``.
 
-    The ``n_terms`` terms whose presence says most about the label (chi-squared) get weights.
+    Every term that at least ``min_texts`` texts hold gets weights. What a term says about the
+    label alone (chi-squared) sets how fast it learns, between a fiftieth of ``rate`` and all of it:
+    the many that say little are slow, but free to learn what they say in pairs. All weights decay
+    in every step, which keeps those of useless terms near zero.
     """
     labels = np.asarray(labels, np.float64)
     n, positive = len(labels), labels.sum()
@@ -68,20 +71,16 @@ def fit_machine(bounds: np.ndarray, buckets: np.ndarray, labels: np.ndarray, n_t
     known, inverse, count = np.unique(buckets, return_inverse=True, return_counts=True)
     if not len(known) or positive in (0, n):
         return FactorizationMachine(np.zeros(0, np.int32), start, np.zeros(0), np.zeros((0, factors)))
-    hits = np.bincount(inverse, labels[text], len(known))
-    expected = count * positive / n
-    chi = (hits - expected) ** 2 / np.maximum(expected * (1 - positive / n) * (1 - count / n), 1e-9)
-    chi[(count < 5) | (count == n)] = 0
-    best = np.argsort(-chi, kind="stable")[:n_terms]
-    best = np.sort(best[chi[best] > 0])
-    place = np.full(len(known), -1)
-    place[best] = np.arange(len(best))
-    term = place[inverse]
+    used = (count >= min_texts) & (count < n)
+    hits, expected = np.bincount(inverse, labels[text], len(known))[used], (count * positive / n)[used]
+    chi = (hits - expected) ** 2 / (expected * (1 - positive / n) * (1 - count[used] / n))
+    pace = rate * np.clip(chi / 100, 0.02, 1)[:, None]
+    known, term = known[used], np.where(used, np.cumsum(used) - 1, -1)[inverse]
     text, term = text[term >= 0], term[term >= 0]
     bounds = np.searchsorted(text, np.arange(n + 1))
     rng = np.random.default_rng(seed)
-    weights = np.concatenate([np.zeros((len(best), 1)), rng.normal(0, 0.02, (len(best), factors))], axis=1)
-    model = FactorizationMachine(known[best], start, weights[:, 0], weights[:, 1:])
+    weights = np.concatenate([np.zeros((len(known), 1)), rng.normal(0, 0.02, (len(known), factors))], axis=1)
+    model = FactorizationMachine(known, start, weights[:, 0], weights[:, 1:])
     mean, spread, step = np.zeros_like(weights), np.zeros_like(weights), 0
     for _ in range(epochs):
         order = rng.permutation(n)
@@ -92,12 +91,13 @@ def fit_machine(bounds: np.ndarray, buckets: np.ndarray, labels: np.ndarray, n_t
             t, of = term[at], np.repeat(np.arange(len(rows)), sizes)
             error = 1 / (1 + np.exp(-np.clip(model.logits(of, t, len(rows)), -50, 50))) - labels[rows]
             v, e = model.factors[t], error[of][:, None]
-            sums = np.stack([np.bincount(of, v[:, f], len(rows)) for f in range(factors)], 1)
+            sums = np.stack([np.bincount(of, column, len(rows)) for column in v.T], 1)
             grads = np.concatenate([e, e * (sums[of] - v)], 1) / len(rows)
-            grad = np.stack([np.bincount(t, g, len(best)) for g in grads.T], 1) + decay * weights / len(best) ** 0.5
+            grad = np.stack([np.bincount(t, g, len(known)) for g in grads.T], 1)
             step += 1
             mean, spread = 0.9 * mean + 0.1 * grad, 0.999 * spread + 0.001 * grad ** 2
-            weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
+            weights *= 1 - decay * rate
+            weights -= pace * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
             model.bias -= rate * float(error.mean())
     return model
 
