@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.session import checkpoint
+
 Rules = dict[str, str]        # "host/path prefix" to "allow" or "block"
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,7 +65,7 @@ class UrlModel:
         self.suffixes, self.rate, self.trees = suffixes, rate, trees
 
     def features(self, urls: DataFrame) -> DataFrame:
-        known = _lexical(urls).join(F.broadcast(self.suffixes), "suffix", "left")
+        known = _lexical(urls).join(self.suffixes, "suffix", "left")
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
             known.fillna({"suffix_blocked": self.rate, "suffix_seen": 0.0}))
 
@@ -75,21 +77,19 @@ class UrlModel:
                 .select(*urls.columns, vector_to_array("probability")[1].alias("blocked")))
 
 
-def fit_urls(labelled: DataFrame, max_rows: int = 20_000, max_suffixes: int = 10_000, trees: int = 10, depth: int = 4) -> UrlModel:
+def fit_urls(labelled: DataFrame, max_rows: int = 20_000, trees: int = 10, depth: int = 4) -> UrlModel:
     """Train on ``url, host, path, label`` (1: block).
 
-    Suffix statistics cover all labelled rows, for the ``max_suffixes`` most frequent host
-    suffixes (others count as unseen); the trees are fitted on at most ``max_rows`` rows drawn
-    by hash. With one label only, every address gets its rate.
+    Suffix statistics cover all labelled rows and every host suffix, in a table that is joined;
+    the trees are fitted on at most ``max_rows`` rows drawn by hash. With one label only, every
+    address gets its rate.
     """
-    spark = labelled.sparkSession
-    totals = (labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
-              .agg(F.sum("label").alias("bad"), F.count("label").alias("n")))
+    totals = checkpoint(labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix"))
+                        .agg(F.sum("label").alias("bad"), F.count("label").alias("n")), "suffix_totals")
     every = totals.agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).first()
     rate = float(every.bad or 0) / every.n if every.n else 0.0
-    top = totals.orderBy(F.desc("n"), "suffix").limit(max_suffixes).collect()
-    suffixes = spark.createDataFrame([(r.suffix, (r.bad + 10 * rate) / (r.n + 10), float(r.n)) for r in top],
-                                     "suffix string, suffix_blocked double, suffix_seen double")
+    suffixes = totals.select("suffix", ((F.col("bad") + 10 * rate) / (F.col("n") + 10)).alias("suffix_blocked"),
+                             F.col("n").cast("double").alias("suffix_seen"))
     model = UrlModel(suffixes, rate, None)
     if 0 < rate < 1:
         sample = labelled.orderBy(F.xxhash64("url"), "url").limit(max_rows)
