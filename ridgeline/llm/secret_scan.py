@@ -1,15 +1,19 @@
 """Finding secrets in texts: known formats, and strings that look random.
 
 Known formats are matched by pattern. Secrets without one are told from ordinary identifiers
-by two Markov models over characters: one learnt from secrets of known format, one from
-ordinary words and identifiers, both counted over every document. A string is reported when
-it is far likelier under the first model than under the second.
+by Markov models over characters: one learnt from secrets of known format, one from all other
+text, both counted over every document, and one from names as programs and files bear them, put
+together from common parts. A string is reported when it is likelier, per character, under the
+first model than under a blend of the other two. The least ratio is set on names and random
+strings that the models have not seen.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+# Common parts of names in programs, settings and file systems.
+NAME_PARTS = """abstract account action address admin api app archive array async auth backup base bean bin body buffer build bundle
+    cache call certificate channel class client cluster code column command commit common config connection console container content
+    context controller cookie core count create current data database date debug default delete deploy device directory disk document
+    domain driver element email enable encoding engine entity entry environment error event example exception export factory feature
+    field file filter flag folder form format frame function gateway get global group handler hash header height history home host html
+    http https id image import index info input install instance interface internal item java job json kernel key label language layer
+    layout length level lib library limit line link linux list listener load local lock log login main manager map master max media
+    memory message method migration min mobile mode model module monitor mount name network node""".split()
 SPANS = "array<struct<start: int, kind: int, end: int>>"
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
@@ -50,13 +64,50 @@ def transitions(strings: list[str]) -> np.ndarray:
     return np.bincount(pairs[(codes[:-1] < SIZE - 1) & (codes[1:] < SIZE - 1)], minlength=SIZE * SIZE)
 
 
-def fit_markov(secrets: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """Log-likelihood ratio of each transition, random over ordinary, from counted pairs."""
-    logs = []
-    for counts in (secrets, ordinary):
-        table = counts.reshape(SIZE, SIZE) + 0.5
-        logs.append(np.log(table / table.sum(1, keepdims=True)))
-    return logs[0] - logs[1]
+def ordinary_names(n: int, rng: random.Random) -> list[str]:
+    """Names of variables, settings, classes, files and backups, put together from ``NAME_PARTS``."""
+    def name() -> str:
+        parts = rng.choices(NAME_PARTS, k=rng.randint(2, 5))
+        number, day = str(rng.randrange(1000)), f"20{rng.randrange(10, 30)}-{rng.randrange(1, 13):02}-{rng.randrange(1, 29):02}"
+        return rng.choice([
+            "_".join(parts), "_".join(parts).upper(), "-".join(parts), "/" + "/".join(parts), parts[0] + "".join(p.title() for p in parts[1:]),
+            "".join(p.title() for p in parts), "_".join([*parts, number]), "-".join([*parts, day]), "/".join([*parts, day.replace("-", "/")]),
+            "_".join([*parts, day.replace("-", ""), number]), "".join(p.title() for p in parts) + "=" + number])
+    return [name() for _ in range(n)]
+
+
+@dataclass
+class StringModel:
+    """Log-likelihood ratios of all transitions, random over ordinary, and the least mean ratio of
+    a string to report."""
+
+    ratios: np.ndarray
+    least: float
+
+    def mean_ratio(self, word: str) -> float:
+        codes = SYMBOL[np.frombuffer(word.encode(), np.uint8)]
+        return float(self.ratios[codes[:-1], codes[1:]].mean())
+
+    def is_random(self, word: str) -> bool:
+        return len(set(word)) >= 8 and not UUID.fullmatch(word) and self.mean_ratio(word) >= self.least
+
+
+def fit_strings(secrets: np.ndarray, ordinary: np.ndarray, seed: int = 1) -> StringModel:
+    """Fit on counted transitions of secrets and of ordinary text.
+
+    ``least`` is where as many new names are reported as new random strings of 20 characters
+    are missed, both drawn for this purpose.
+    """
+    rng = random.Random(seed)
+    chances = []
+    for counts, start in ((secrets, 0.5), (ordinary, 0.5), (transitions(ordinary_names(20_000, rng)), 0.5)):
+        table = counts.reshape(SIZE, SIZE) + start
+        chances.append(table / table.sum(1, keepdims=True))
+    model = StringModel(np.log(chances[0]) - np.log((chances[1] + chances[2]) / 2), 0.0)
+    names = sorted(model.mean_ratio(name) for name in ordinary_names(4000, rng) if len(name) >= 16)
+    keys = sorted(model.mean_ratio("".join(rng.choices(ALPHABET[:62], k=20))) for _ in range(len(names)))
+    model.least = next((low for low, high in zip(keys, reversed(names)) if low >= high), keys[-1])
+    return model
 
 
 def count_samples(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
@@ -86,27 +137,25 @@ def count_samples(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.n
     return counts[0], counts[1]
 
 
-def secret_spans(text: Column | str, ratios: np.ndarray, threshold: float = 12.0) -> Column:
+def secret_spans(text: Column | str, model: StringModel) -> Column:
     """All secrets of a text as an array of ``start, kind, end``, by start and kind.
 
     ``kind`` numbers ``KINDS``; positions count characters, ``end`` exclusive. Strings of 16 or
-    more characters outside known secrets count as random when they hold at least eight
-    different characters and their log-likelihood ratio reaches ``threshold``, with digits or
-    without. Null and empty texts have none.
+    more characters count as random when they hold at least eight different characters and
+    ``model`` says so. Of a string that touches a known secret, the parts outside it are judged.
+    Null and empty texts have none.
     """
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for value in texts:
             value = value.as_py() or ""
             spans = known_spans(value)
-            taken = list(spans)
-            for m in CANDIDATE.finditer(value):
-                word = m[0]
-                if len(set(word)) < 8:
-                    continue
-                codes = SYMBOL[np.frombuffer(word.encode(), np.uint8)]
-                if ratios[codes[:-1], codes[1:]].sum() >= threshold and not any(s < m.end() and m.start() < e for s, _, e in taken):
-                    spans.append((m.start(), 3, m.end()))
+            free, at = [], 0
+            for start, _, end in sorted(spans):
+                free.append((at, start))
+                at = max(at, end)
+            for start, end in [*free, (at, len(value))]:
+                spans += [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(value, start, max(start, end)) if model.is_random(m[0])]
             out.append([{"start": s, "kind": k, "end": e} for s, k, e in sorted(spans)])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])))
 
@@ -115,5 +164,5 @@ def secret_spans(text: Column | str, ratios: np.ndarray, threshold: float = 12.0
 
 def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, spans`` for every row of ``docs``, with models fitted on the same texts."""
-    ratios = fit_markov(*count_samples(docs, text))
-    return docs.select(F.col(doc_id).alias("doc_id"), secret_spans(F.col(text), ratios).alias("spans"))
+    model = fit_strings(*count_samples(docs, text))
+    return docs.select(F.col(doc_id).alias("doc_id"), secret_spans(F.col(text), model).alias("spans"))

@@ -62,3 +62,54 @@ def test_secrets_of_letters_only_are_found(spark):
 
 def test_empty_table(spark):
     assert scan_secrets(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+# Names written by hand, as they occur in code, settings, file systems and prose.
+ORDINARY = """https_proxy_request_buffering /usr/share/doc/python3/examples backup-2024-11-03-full-database AbstractSingletonProxyFactoryBean
+    550e8400-e29b-41d4-a716-446655440000 state-of-the-art-machine internationalization counterrevolutionaries nginx_worker_connections_2048
+    org/springframework/web/servlet Donaudampfschifffahrtsgesellschaft TENSORFLOW_ENABLE_ONEDNN_OPTS kubernetes-dashboard-certs
+    getElementsByClassName addEventListenerOptions requestAnimationFrame XMLHttpRequestEventTarget InvalidArgumentException
+    java/util/concurrent/ThreadPoolExecutor spark_sql_shuffle_partitions SPARK_EXECUTOR_MEMORY_OVERHEAD max_allowed_packet_size
+    /var/lib/postgresql/data/base /etc/systemd/system/multi-user /home/ubuntu/projects/website readme-translations-german
+    docker-compose-production vacuum_cost_page_dirty_limit innodb_buffer_pool_instances net/ipv4/tcp_keepalive_time
+    responsibilities-and-duties mother-in-law-apartment self-fulfilling-prophecy uncharacteristically electroencephalogram
+    incomprehensibilities misinterpretations-of-law otorhinolaryngologist Rechtsschutzversicherung Geschwindigkeitsbegrenzung
+    anticonstitutionnellement desoxirribonucleico electrodomesticos-baratos desafortunadamente 2026-03-14/measurements
+    report_2025-12-31_final_version IMG_20240817_142530_edited photo-album-summer-holiday quarterly_results_2023_q4
+    user_profile_picture_url is_authenticated_and_active calculate_monthly_average test_that_empty_input_fails
+    UserRegistrationController ShoppingCartItemRepository PaymentGatewayTimeoutError convertFahrenheitToCelsius
+    removeDuplicateWhitespace maximumNumberOfRetries numberOfOpenConnections defaultTextAlignment LinearLayoutManager
+    NotificationCompatBuilder ViewModelProviderFactory UITableViewDelegate applicationDidFinishLaunching NSMutableAttributedString
+    std_vector_bool_reference pthread_mutex_unlock_all unsigned-long-long-int sizeof_struct_sockaddr boost/asio/ip/address
+    include/linux/spinlock_types drivers/net/ethernet/intel arch/x86/kernel/setup CONFIG_DEBUG_INFO_REDUCED CMAKE_INSTALL_PREFIX_PATH
+    LD_LIBRARY_PATH_BACKUP PYTHONDONTWRITEBYTECODE GIT_AUTHOR_NAME_OVERRIDE aws_default_region_name azure-resource-group-west
+    text-decoration-color background-position-x grid-template-columns border-bottom-left-radius justify-content-center
+    data-toggle-navigation-menu content-security-policy access-control-allow-origin strict-transport-security
+    application/vnd/openxmlformats multipart/form-data-encoded image/svg+xml+compressed america/argentina/buenos_aires
+    world-championship-2022 university-of-california north-rhine-westphalia stratford-upon-avon-station
+    chapter-12-section-4-page-7 invoice-2024-000123-copy release-notes-version-10 python-package-index-mirror
+    left-pad-string-utility react-router-dom-examples webpack-bundle-analyzer eslint-plugin-import-order""".split()
+
+
+def test_error_rates_on_names_and_keys(spark, sf001):
+    """At most 2 of over 100 ordinary names are reported, and at most 3 in 100 random keys missed."""
+    rng = random.Random(5)
+    key = lambda n: "".join(rng.choices(string.ascii_letters + string.digits, k=n))
+    assert len(ORDINARY) >= 100 and all(len(name) >= 16 for name in ORDINARY)
+    rows = []
+    rows += [(1000 + i, f"see {name} for more") for i, name in enumerate(ORDINARY)]
+    rows += [(5000 + i, f"see {key(16 + i % 25)} for more") for i in range(400)]
+    probes = spark.createDataFrame(rows, "doc_id bigint, text string")
+    corpus = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("-1 - doc_id as doc_id", "text")
+    found = {r.doc_id: len(r.spans) for r in scan_secrets(corpus.union(probes)).where("doc_id > 0").collect()}
+    reported = [name for i, name in enumerate(ORDINARY) if found[1000 + i]]
+    assert len(reported) <= 2, reported
+    assert sum(found[5000 + i] == 0 for i in range(400)) <= 12
+
+
+def test_what_is_left_beside_a_known_secret_is_judged(spark):
+    rng = random.Random(8)
+    rows = [(i, f"ordinary words token={''.join(rng.choices(string.ascii_letters + string.digits, k=30))}") for i in range(300)]
+    rows.append((900, "AKIA" + "QWERTYUIOP12" + "x9Kf3mZq7Lw2Rt8Yb5Nc"))
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in scan_secrets(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[900] == [(0, 1, 16), (16, 3, 36)]
