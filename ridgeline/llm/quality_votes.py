@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.textarrays import (SPACE, char_counts, lines_of, of_text, repeats, shingle_hashes, span_hashes,
                                       text_blocks, words_of)
+from ridgeline.session import checkpoint
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_lower",
           "n_marks"]
@@ -167,7 +168,7 @@ def with_quality(counted: DataFrame, least: float = 0.5, counts: str = "counts")
 def keep_good_documents(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text is kept, with all their columns. An empty table stays empty."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    counted = docs.select(row, text_counts(F.col(f"`{text}`")).alias("counts"))
+    counted = checkpoint(docs.select(row, text_counts(F.col(f"`{text}`")).alias("counts")), "quality_counts")
     _, qualities = fit_quality(counted.select("counts"))
     judged = counted.withColumn("pattern", vote_pattern("counts")).join(F.broadcast(qualities), "pattern")
     return judged.where(~base_failed("counts") & (F.col("quality") >= least)).select("row.*")

@@ -133,7 +133,7 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", l
     are drawn like the others of their cell. An empty table stays empty.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    profiled = (docs.select(row, text_profile(F.col(f"`{text}`")).alias("p"))
+    profiled = (checkpoint(docs.select(row, text_profile(F.col(f"`{text}`")).alias("p")), "text_profiles")
                 .select("row", "p.*", F.col("row").getField(source).alias("source"), F.col("row").getField(lang).alias("lang")))
     columns = ["source", "lang", "topic"]
     drawn = draw(profiled, columns, sampling_probabilities(profiled, columns, keep=keep, power=power),
