@@ -6,7 +6,8 @@ grouped by size (powers of two), and for each size a document is searched in ove
 windows of twice that length: a window that holds an item resembles it closely, whatever
 the length of the document. Items whose minimum hash equals a window's in any of ``HASHES``
 functions are candidates, and each is checked exactly: the share of its distinct word
-shingles that the document contains.
+shingles that the document contains. Items of at most ``SHORT`` shingles would fill too
+little of the smallest window, so they are found by their shingles themselves.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from ridgeline.llm.textarrays import distinct_sets, of_text, shingle_hashes, tex
 
 HASHES = 48     # an item filling a fifth of a window is missed once in 45,000 times
 FACTORS = np.random.default_rng(48).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SHORT = 4       # shingles of an item that is looked up without windows
 MATCHES = "array<struct<item_id: bigint, n_shingles: int, n_shared: int>>"
 
 
@@ -36,7 +38,7 @@ class ItemIndex:
 
 
 def _index(sets: list[np.ndarray]) -> list[ItemIndex]:
-    levels = np.array([max(3, int(np.ceil(np.log2(len(s))))) if len(s) else -1 for s in sets])
+    levels = np.array([max(3, int(np.ceil(np.log2(len(s))))) if len(s) > SHORT else -1 for s in sets])
     found = []
     for level in sorted(set(levels[levels > 0].tolist())):
         members = np.flatnonzero(levels == level)
@@ -46,6 +48,29 @@ def _index(sets: list[np.ndarray]) -> list[ItemIndex]:
     return found
 
 
+def _short_items(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted shingles of short items, and the items they belong to.
+
+    A text that contains ``need`` of an item's ``n`` shingles holds at least one of any
+    ``n - need + 1``, so these are enough to find every such text.
+    """
+    keys = [(shingle, i) for i, s in enumerate(sets) if 0 < len(s) <= SHORT
+            for shingle in s[:len(s) - max(1, -(-percent * len(s) // 100)) + 1].tolist()]
+    keys.sort()
+    return np.array([k for k, _ in keys], np.uint64), np.array([i for _, i in keys], np.int64)
+
+
+def _holders(values: np.ndarray, bounds: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> set[tuple[int, int]]:
+    """Pairs of text and short item where the text holds one of the item's looked-up shingles."""
+    shingles, items = short
+    if not len(values) or not len(shingles):
+        return set()
+    lo, hi = np.searchsorted(shingles, values), np.searchsorted(shingles, values, "right")
+    at = np.flatnonzero(hi > lo)
+    text = np.searchsorted(bounds, at, "right") - 1
+    return {(t, int(i)) for t, a in zip(text.tolist(), at.tolist()) for i in items[lo[a]:hi[a]]}
+
+
 def _segment_minima(values: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Minima over segments of ``length`` columns, which never run into the next text."""
     counts = -(-np.diff(bounds) // length)
@@ -77,14 +102,14 @@ def _candidates(values: np.ndarray, bounds: np.ndarray, indexes: list[ItemIndex]
 
 
 def _matcher(ids: list[int], sets: list[np.ndarray], percent: int):
-    indexes = _index(sets)
+    indexes, short = _index(sets), _short_items(sets, percent)
 
     def match(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = [[] for _ in range(len(texts))]
         for block in text_blocks(texts):
             values, bounds = shingle_hashes(words_of(block), 5, short_texts=False)
             whole: dict[int, np.ndarray] = {}
-            for text, item in sorted(_candidates(values, bounds, indexes)):
+            for text, item in sorted(_candidates(values, bounds, indexes) | _holders(values, bounds, short)):
                 if text not in whole:
                     whole[text] = np.unique(values[bounds[text]:bounds[text + 1]])
                 wanted, have = sets[item], whole[text]
