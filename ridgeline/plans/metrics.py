@@ -97,6 +97,25 @@ SELECT *, images_per_second / (SELECT o.images_per_second FROM speed o WHERE o.w
 FROM speed
 """
 
+TRAINING_TIME_TO_LOSS_SQL = f"""
+WITH l AS (SELECT run_name, epoch, avg(value) AS mean_loss, max(step) + 1 AS steps
+           FROM ({WINNING_POINTS_SQL}) WHERE metric = 'loss' GROUP BY run_name, epoch),
+s AS (SELECT run_name, step, max(setting_id) AS setting_id, epoch_us(min(logged_at)) AS t
+      FROM training_metrics WHERE metric = 'loss' GROUP BY run_name, step),
+pace AS (SELECT a.run_name, max(b.setting_id) AS setting_id, median((b.t - a.t) / 1e6) AS pace
+         FROM s a JOIN s b ON a.run_name = b.run_name AND b.step = a.step + 1 GROUP BY a.run_name),
+goal AS (SELECT unnest([1.5, 1.0, 0.5])::DOUBLE AS target),
+r AS (SELECT pace.setting_id, target, pace, (SELECT arg_min(steps, epoch) FROM l
+        WHERE l.run_name = pace.run_name AND NOT isnan(mean_loss) AND mean_loss <= target) AS steps FROM pace, goal),
+m AS (SELECT setting_id, target, count(*) AS runs, count(steps) AS reached,
+             median(coalesce(steps, 1e300)) AS median_steps, median(coalesce(steps * pace, 1e300)) AS median_seconds
+      FROM r GROUP BY setting_id, target)
+SELECT c.setting_id, model, mode, workers, batch_size, goal.target, coalesce(runs, 0) AS runs, coalesce(reached, 0) AS reached,
+       CASE WHEN median_steps < 1e200 THEN median_steps END AS median_steps,
+       CASE WHEN median_seconds < 1e200 THEN median_seconds END AS median_seconds
+FROM run_settings c CROSS JOIN goal LEFT JOIN m ON m.setting_id = c.setting_id AND m.target = goal.target
+"""
+
 
 # --- jobs ----------------------------------------------------------------------------
 
@@ -230,11 +249,17 @@ def step_gaps(raw: DataFrame) -> DataFrame:
             .select("run_name", "setting_id", ((F.unix_micros("end") - F.unix_micros("start")) / F.lit(1e6)).alias("gap")))
 
 
+def run_paces(raw: DataFrame) -> DataFrame:
+    """``run_name, setting_id, median``: each run's median time per step, in seconds. Runs without
+    two consecutive steps have none."""
+    gaps = checkpoint(step_gaps(raw), "step_gaps")
+    return gaps.groupBy("run_name").agg(F.max("setting_id").alias("setting_id")).join(group_medians(gaps, "run_name", "gap"), "run_name")
+
+
 def training_speed_by_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each configuration trains: the mean over its runs of the median time per step,
     images per second, and the speed-up over the same configuration with one worker."""
-    gaps = checkpoint(step_gaps(read_table(spark, data_dir, "training_metrics")), "step_gaps")
-    runs = gaps.groupBy("run_name").agg(F.max("setting_id").alias("setting_id")).join(group_medians(gaps, "run_name", "gap"), "run_name")
+    runs = run_paces(read_table(spark, data_dir, "training_metrics"))
     paces = runs.groupBy("setting_id").agg(F.count("median").alias("runs"), F.avg("median").alias("step_seconds"))
     settings = read_table(spark, data_dir, "run_settings").select("setting_id", "model", "mode", "workers", "batch_size")
     rate = F.when(F.col("step_seconds") > 0, F.col("workers") * F.col("batch_size") / F.col("step_seconds"))
@@ -243,3 +268,36 @@ def training_speed_by_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     alone = speed.where("workers = 1").groupBy("model", "mode", "batch_size").agg(F.min_by("images_per_second", "setting_id").alias("alone"))
     return speed.join(alone, ["model", "mode", "batch_size"], "left").select(
         *settings.columns, "runs", "step_seconds", "images_per_second", (F.col("images_per_second") / F.col("alone")).alias("speedup"))
+
+
+def steps_to_targets(winners: DataFrame, targets: list[float]) -> DataFrame:
+    """``run_name, target, steps``: steps a run took until the end of its first epoch with a mean loss
+    at or below each target; null where it has none."""
+    epochs = winners.where(F.col("metric") == "loss").groupBy("run_name", "epoch").agg(
+        F.avg("value").alias("loss"), (F.max("step") + 1).alias("steps"))
+    first = [F.struct(F.lit(float(t)).alias("target"), F.min_by("steps", F.when(F.col("loss") <= t, F.col("epoch"))).alias("steps")) for t in targets]
+    return epochs.groupBy("run_name").agg(F.array(*first).alias("t")).select("run_name", F.explode("t").alias("t")).select("run_name", "t.*")
+
+
+def training_time_to_loss(spark: SparkSession, data_dir: str, targets: tuple[float, ...] = (1.5, 1.0, 0.5)) -> DataFrame:
+    """Steps and seconds each configuration needs to reach given losses, as medians over its runs.
+
+    A run that misses a target counts as infinitely slow, so a configuration where most runs miss
+    it has no median. This weighs fast steps against steps that learn much.
+    """
+    raw = read_table(spark, data_dir, "training_metrics")
+    runs = run_paces(raw).join(steps_to_targets(winning_points(raw), list(targets)), "run_name")
+    never = F.lit(float("inf"))
+    runs = checkpoint(runs.select(F.struct("setting_id", "target").alias("goal"), "steps",
+                                  F.coalesce(F.col("steps").cast("double"), never).alias("all_steps"),
+                                  F.coalesce(F.col("steps") * F.col("median"), never).alias("seconds")), "runs_to_targets")
+    known = lambda column, name: (group_medians(runs, "goal", column)
+                                  .select("goal", F.when(F.col("median") < never, F.col("median")).alias(name)))
+    found = (runs.groupBy("goal").agg(F.count(F.lit(1)).alias("runs"), F.count("steps").alias("reached"))
+             .join(known("all_steps", "median_steps"), "goal").join(known("seconds", "median_seconds"), "goal")
+             .select("goal.*", "runs", "reached", "median_steps", "median_seconds"))
+    settings = read_table(spark, data_dir, "run_settings").select(
+        "setting_id", "model", "mode", "workers", "batch_size", F.explode(F.array(*[F.lit(float(t)) for t in targets])).alias("target"))
+    count = lambda column: F.coalesce(column, F.lit(0)).cast("bigint").alias(column)
+    return settings.join(found, ["setting_id", "target"], "left").select(
+        "setting_id", "model", "mode", "workers", "batch_size", "target", count("runs"), count("reached"), "median_steps", "median_seconds")

@@ -16,6 +16,7 @@ CASES = [
     ("merge_training_metrics", M.merge_training_metrics, M.MERGE_TRAINING_METRICS_SQL,
      ["run_name", "worker", "step", "metric"]),
     ("training_speed_by_workers", M.training_speed_by_workers, M.TRAINING_SPEED_SQL, ["setting_id"]),
+    ("training_time_to_loss", M.training_time_to_loss, M.TRAINING_TIME_TO_LOSS_SQL, ["setting_id", "target"]),
 ]
 
 
