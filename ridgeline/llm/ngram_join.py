@@ -13,8 +13,10 @@ least ``percent`` / 100. The join is exact and never lists the pairs of a group
 3. Only documents whose prefixes share enough shingles with others go on. Those connected by
    shared prefix shingles form candidate groups; no link can cross two groups.
 4. Each group is verified with whole sets in memory. A group above ``block_shingles`` is cut
-   into blocks and every pair of blocks is one task, so no task holds an unbounded group.
-   Pairs that are already connected are skipped; a spanning set of links comes out.
+   into blocks and every pair of blocks is one task, so no task holds an unbounded group. A
+   set goes only to blocks with which it shares a prefix shingle, so a long chain of texts
+   with common passages costs in proportion to its length. Pairs that are already connected
+   are skipped; a spanning set of links comes out.
 """
 
 from __future__ import annotations
@@ -163,7 +165,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def _candidate_groups(found: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """``set_id, doc_id, grp, blocks``: sets that may have a partner, by candidate group."""
+    """``set_id, doc_id, grp, block, others``: sets that may have a partner, by candidate group.
+
+    ``others`` lists the blocks of the group, its own included, that may hold partners.
+    """
     sets = found.where("set_id is not null")
     tokens = sets.select("set_id", "matches", F.explode("prefix").alias("token"))
     shared = (tokens.groupBy("token")
@@ -190,8 +195,20 @@ def _candidate_groups(found: DataFrame, percent: int, block_shingles: int) -> Da
     groups = connected_components(kept.join(hubs, ["token", "class"]).select("set_id", "hub").distinct())
     members = groups.join(candidates, F.col("node") == F.col("set_id"))
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("blocks"))
-    return checkpoint(members.join(blocks, "component")
-                      .select("set_id", "doc_id", F.col("component").alias("grp"), "blocks"), "members")
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    members = checkpoint(members.join(blocks, "component").select(
+        "set_id", "doc_id", F.col("component").alias("grp"), "blocks", block.alias("block")), "members")
+    return members.join(_neighbour_blocks(kept, members), "set_id", "left").select(
+        "set_id", "doc_id", "grp", "block", F.coalesce("others", F.array("block")).alias("others"))
+
+
+def _neighbour_blocks(kept: DataFrame, members: DataFrame) -> DataFrame:
+    """``set_id, others`` for sets of groups cut into blocks: the blocks they share a token with."""
+    placed = kept.join(members.where("blocks > 1").select("set_id", "block"), "set_id")
+    holders = placed.groupBy("token", "class").agg(F.array_sort(F.collect_set("block")).alias("holders"))
+    # Copies share most of their tokens with the same blocks, so few different lists are left.
+    return (placed.join(holders, ["token", "class"]).groupBy("set_id")
+            .agg(F.array_distinct(F.flatten(F.collect_set("holders"))).alias("others")))
 
 
 def _verified_links(docs: DataFrame, members: DataFrame, k: int, percent: int) -> DataFrame:
@@ -199,19 +216,20 @@ def _verified_links(docs: DataFrame, members: DataFrame, k: int, percent: int) -
 
     Texts are fetched by document id; those that only rows without an id hold, by ``set_id``.
     """
+    members = checkpoint(members, "placed_members")
     unnamed = members.where("doc_id is null")
     some_unnamed = not unnamed.isEmpty()
-    if members.count() <= 1_000_000:         # 32 bytes a row: at most 32 MB; else Spark shuffles both sides
+    size = members.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("others")).alias("blocks")).first()
+    if 48 * size.rows + 4 * (size.blocks or 0) <= 48_000_000:        # bytes; else Spark shuffles both sides
         members = F.broadcast(members)
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    pairs = F.expr("transform(sequence(0, blocks - 1), o -> struct(least(o, block) as i, greatest(o, block) as j))")
-    fetched = docs.join(members, "doc_id").select("set_id", "text", "grp", "blocks")
+    pairs = F.expr("transform(others, o -> struct(least(o, block) as i, greatest(o, block) as j))")
+    fetched = docs.join(members, "doc_id").select("set_id", "text", "grp", "block", "others")
     if some_unnamed:
         held = docs.where("doc_id is null").select("text").mapInArrow(_set_ids(k), "set_id bigint, text string")
-        one_each = held.join(unnamed, "set_id").groupBy("set_id", "grp", "blocks").agg(F.first("text").alias("text"))
+        one_each = (held.join(unnamed, "set_id").groupBy("set_id", "grp", "block")
+                    .agg(F.first("text").alias("text"), F.first("others").alias("others")))
         fetched = fetched.unionByName(one_each)
-    texts = (fetched.withColumn("block", block)
-             .select("set_id", "text", "grp", "block", F.explode(pairs).alias("p"))
+    texts = (fetched.select("set_id", "text", "grp", "block", F.explode(pairs).alias("p"))
              .select("set_id", "text", "grp", "block", "p.i", "p.j"))
 
     def verify(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
