@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.plans import readings as R
+from ridgeline.sources import sinks
 from ridgeline.sources.readings import parse_readings
 
 from conftest import lines_df
@@ -238,3 +239,13 @@ def test_part_files_in_name_order_give_the_sorted_text(spark, sf0001, tmp_dir):
     files = sorted(glob.glob(f"{tmp_dir}/out/sorted/*/*.txt"))
     assert len(files) == rows[-1].part + 1
     assert "".join(open(f, encoding="utf-8", newline="").read() for f in files) == "".join(x + "\n" for x in want)
+
+
+def test_rows_reach_the_single_writer_compressed_and_in_order(spark):
+    rows = (spark.range(1, 25001).withColumn("at", F.timestamp_seconds(F.col("id") * 7))
+            .select(F.col("id").alias("pos"), F.when(F.col("id") % 3 > 0, F.concat(F.lit("made-up station,DE,"), F.col("id"))).alias("line"), "at"))
+    runs = sinks.packed_runs(rows.orderBy(F.xxhash64("pos"))).agg(F.count("run"), F.sum(F.length("rows"))).first()
+    assert runs[0] == 3 and runs[1] < 25000 * 10
+    whole = sinks.in_one_partition(rows.orderBy(F.xxhash64("pos")), run_rows=4000)
+    assert whole.schema == rows.schema and whole.rdd.getNumPartitions() == 1
+    assert whole.collect() == rows.orderBy("pos").collect()
