@@ -249,3 +249,14 @@ def test_rows_reach_the_single_writer_compressed_and_in_order(spark):
     whole = sinks.in_one_partition(rows.orderBy(F.xxhash64("pos")), run_rows=4000)
     assert whole.schema == rows.schema and whole.rdd.getNumPartitions() == 1
     assert whole.collect() == rows.orderBy("pos").collect()
+
+
+def test_one_text_file_is_written_from_compressed_runs(spark, tmp_dir, monkeypatch):
+    packed, pack = [], sinks.packed_runs
+    monkeypatch.setattr(sinks, "packed_runs", lambda *args: packed.append(args[1]) or pack(*args))
+    lines = spark.range(23000).select(F.col("id").alias("pos"), F.concat(F.lit("é,"), F.col("id") % 7, F.lit("\r")).alias("line"))
+    sinks.write_ordered_text(lines.orderBy(F.xxhash64("pos")), f"{tmp_dir}/sorted")
+    [path] = glob.glob(f"{tmp_dir}/sorted/part-*")
+    with open(path, "rb") as f:
+        assert f.read() == "".join(f"é,{i % 7}\r\n" for i in range(23000)).encode()
+    assert packed == ["pos"]
