@@ -260,3 +260,12 @@ def test_one_text_file_is_written_from_compressed_runs(spark, tmp_dir, monkeypat
     with open(path, "rb") as f:
         assert f.read() == "".join(f"é,{i % 7}\r\n" for i in range(23000)).encode()
     assert packed == ["pos"]
+
+
+def test_the_text_writer_reads_no_line_numbers(spark, tmp_dir, monkeypatch):
+    read, unpack = [], sinks.in_one_partition
+    monkeypatch.setattr(sinks, "in_one_partition", lambda *args, **kw: read.append(unpack(*args, **kw)) or read[0])
+    lines = spark.range(12000).select(F.col("id").alias("pos"), F.concat(F.lit("made-up,"), F.xxhash64("id")).alias("line"))
+    sinks.write_ordered_text(lines.orderBy(F.xxhash64("pos")), f"{tmp_dir}/sorted")
+    assert read[0].columns == ["line"]
+    assert [r.line for r in read[0].collect()] == [r.line for r in lines.orderBy("pos").collect()]
