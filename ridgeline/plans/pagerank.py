@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators import graph
+from ridgeline.operators.rank_blocks import settled_ranks
 from ridgeline.session import checkpoint, scratch_path, shuffle_partitions
 from ridgeline.sources import sinks
 from ridgeline.sources.edges import parse_edge_lines
@@ -127,9 +128,13 @@ def rank_pages(edges: DataFrame, iterations: int = 5, num_partitions: int | None
     Without ``state_dir``, ranks are kept in executor storage between iterations and
     written to the shared checkpoint folder every ``write_every`` iterations and at the
     end, so losing an executor costs at most that many iterations of recomputation
-    (runs with ``tolerance`` or ``keep_history`` write every iteration). ``output`` saves the
+    (runs with ``keep_history`` write every iteration). Runs with ``tolerance`` alone pack the
+    links into blocks instead, see :mod:`ridgeline.operators.rank_blocks`. ``output`` saves the
     final ranks there as unordered part files.
     """
+    if tolerance is not None and not (state_dir or keep_history):
+        last, ranks = settled_ranks(edges, tolerance, iterations if stop_after is None else min(iterations, stop_after), num_partitions)
+        return RankResult(ranks=_saved(ranks, output) if output else ranks, iterations=last)
     spark = edges.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
     table = graph.prepare_links(edges, parts, cache=cache)
