adjacency_lists: gather each source's links in one shuffle

Symptom: adjacency_lists shuffled several times what it read: 71 MB for 2.6 million links in 29 MB of Parquet.
Evidence: The links were shuffled by (source, destination) to count repeats, then again by source as arrays of structs; the second shuffle was the larger, 43 of 71 MB.
Fix: Group by source directly. Each task gathers its part of a source's list before the only shuffle; repeats and null destinations are kept as before.
Effect: at 1 GB of input CPU 301 -> 189 s, shuffle 0.80 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 0 MB; at 6 GB of input CPU 1170 -> 504 s, shuffle 5.43 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 705 -> 0 MB; with hot keys, at 1 GB of input CPU 291 -> 186 s, shuffle 0.80 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 0 MB.

@@ -55,16 +55,13 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     """``node, dsts, out_degree``: each source's destinations sorted by code point.
 
     The list is the requested output, so its size is that of the source's out-degree.
-    Repeated edges are counted before the shuffle and expanded again after it, so a
-    source with many copies of one link ships one row per copy count, not per copy.
+    Each task gathers what it has of a source before the one shuffle, so a source's name is
+    sent once per task, not once per link. ``collect_list`` leaves null destinations out;
+    they are put back in front, where an ascending sort has them.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    grouped = pairs.groupBy("src").agg(
-        F.sort_array(F.collect_list(F.struct("dst", "mult"))).alias("_runs"),
-        F.sum("mult").alias("out_degree"))
-    expanded = F.flatten(F.transform(
-        "_runs", lambda r: F.array_repeat(r["dst"], r["mult"].cast("int"))))
-    return grouped.select(F.col("src").alias("node"), expanded.alias("dsts"), "out_degree")
+    grouped = edges.groupBy("src").agg(F.collect_list("dst").alias("_named"), F.count(F.lit(1)).alias("out_degree"))
+    nulls = F.array_repeat(F.lit(None), (F.col("out_degree") - F.size("_named")).cast("int"))
+    return grouped.select(F.col("src").alias("node"), F.concat(nulls, F.sort_array("_named")).alias("dsts"), "out_degree")
 
 
 def rank_contributions(edges_with_ids: DataFrame) -> DataFrame:

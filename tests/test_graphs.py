@@ -1,5 +1,6 @@
 import pytest
 
+from ridgeline.operators import graph
 from ridgeline.plans import graphs
 from ridgeline.sources.edges import parse_edge_lines
 
@@ -32,6 +33,14 @@ def test_web_edge_lines_literal(spark):
     assert sorted(r.line for r in parsed.quarantine.collect()) == ["", "1 2"]
 
 
+def test_adjacency_lists_keep_repeats_and_nulls(spark):
+    links = [("a", "y"), ("a", None), ("a", "x"), ("a", None), (None, "z"), ("b", None), ("a", "x"), ("c", ""), ("c", "é"), ("c", "Z")]
+    edges = spark.createDataFrame(links, "src STRING, dst STRING").repartition(3)
+    assert {r.node: (r.dsts, r.out_degree) for r in graph.adjacency_lists(edges).collect()} == {
+        "a": ([None, None, "x", "x", "y"], 5), "b": ([None], 1), "c": (["", "Z", "é"], 3), None: (["z"], 1)}
+    assert graph.adjacency_lists(edges.limit(0)).count() == 0
+
+
 def test_malformed_fails_by_default(spark):
     # Made-up lines for the test, some deliberately malformed.
     lines = lines_df(spark, ["1\t2", "1 2"])

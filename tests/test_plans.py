@@ -31,6 +31,10 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in text
 
 
+def test_adjacency_lists_shuffle_links_once(spark, sf001):
+    assert plan_text(graphs.adjacency_lists(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
 def test_filters_reach_the_scan(spark, sf001):
     text = plan_text(readings.reading_dedupe(spark, sf001))
     assert "PushedFilters: [IsNotNull(line), Not(EqualTo(line,))" in text
