op2_benchmark_decontamination: take window minima row by row

Symptom: Searching documents for benchmark items took 149 CPU seconds a GB, 139 of them in Python.
Evidence: In a profile, four fifths of the Python time went into minimum hashes of segments, taken one short segment at a time, and into two binary searches for every window.
Fix: Segments now lie side by side, so that NumPy takes the minima of all of them at once; only windows whose minimum belongs to an item are searched for its place. All windows, hash functions and results are as before.
Effect: at 0.6 GB of input CPU 221 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1229 -> 788 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 140 -> 119 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,12 +72,17 @@ def _holders(values: np.ndarray, bounds: np.ndarray, short: tuple[np.ndarray, np
     return {(t, int(i)) for t, a in zip(text.tolist(), at.tolist()) for i in items[lo[a]:hi[a]]}
 
 
-def _segment_minima(values: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Minima over segments of ``length`` columns, which never run into the next text."""
+def _segments(bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the values of each text into segments of ``length``, and give the segments' bounds.
+
+    Row ``i`` holds the position of every segment's ``i``-th value, so that minima over all
+    segments are taken row by row. A segment never runs into the next text: where its text
+    ends early, its last value comes again.
+    """
     counts = -(-np.diff(bounds) // length)
     new = np.concatenate([[0], np.cumsum(counts)])
     start = np.repeat(bounds[:-1] - new[:-1] * length, counts) + np.arange(new[-1]) * length
-    return np.minimum.reduceat(values, start, axis=-1), new
+    return np.minimum(start + np.arange(length)[:, None], np.repeat(bounds[1:] - 1, counts)), new
 
 
 def _candidates(values: np.ndarray, bounds: np.ndarray, indexes: list[ItemIndex]) -> set[tuple[int, int]]:
@@ -84,20 +90,24 @@ def _candidates(values: np.ndarray, bounds: np.ndarray, indexes: list[ItemIndex]
     found: set[tuple[int, int]] = set()
     if not len(values) or not indexes:
         return found
-    parts = [_segment_minima(values * f, bounds, 8) for f in FACTORS]
-    minima, bounds, level = np.stack([p[0] for p in parts]), parts[0][1], 3
+    at, bounds = _segments(bounds, 8)
+    columns, level = values[at], 3
+    minima = np.empty((HASHES, at.shape[1]), np.uint64)
+    for factor, row in zip(FACTORS, minima):
+        (columns * factor).min(axis=0, out=row)
     for index in indexes:
         while level < index.level:
-            minima, bounds = _segment_minima(minima, bounds, 2)
+            (first, second), bounds = _segments(bounds, 2)
+            minima = np.minimum(minima[:, first], minima[:, second])
             level += 1
         text = of_text(bounds)
         windows = minima.copy()
-        same = text[1:] == text[:-1]
-        windows[:, :-1][:, same] = np.minimum(minima[:, :-1][:, same], minima[:, 1:][:, same])
+        np.minimum(minima[:, :-1], minima[:, 1:], out=windows[:, :-1], where=text[1:] == text[:-1])
         for row, known, items in zip(windows, index.minima, index.items):
-            lo, hi = np.searchsorted(known, row), np.searchsorted(known, row, "right")
-            for w in np.flatnonzero(hi > lo).tolist():
-                found.update((int(text[w]), int(i)) for i in items[lo[w]:hi[w]])
+            hits = np.flatnonzero(pc.is_in(pa.array(row), value_set=pa.array(known)))
+            lo, hi = np.searchsorted(known, row[hits]), np.searchsorted(known, row[hits], "right")
+            for t, a, b in zip(text[hits].tolist(), lo.tolist(), hi.tolist()):
+                found.update((t, i) for i in items[a:b].tolist())
     return found
 
 
